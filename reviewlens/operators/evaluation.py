@@ -27,7 +27,7 @@ SCHEMA_JUDGE = "schema_compliance"
 TOPICS_JUDGE = "topics_relevance"
 RULE_JUDGES = (SENTIMENT_JUDGE, SCHEMA_JUDGE, TOPICS_JUDGE)
 
-PASS, FAIL = F.lit("pass"), F.lit("fail")
+PASS, FAIL = "pass", "fail"
 
 
 def _strict(output: Column) -> tuple[Column, Column]:
@@ -44,14 +44,14 @@ def sentiment_verdict(output: Column, expected_sentiment: Column) -> Column:
     value, is_obj = _strict(output)
     predicted = F.lower(strip_white_space(F.when(is_obj, J.string_field(value, "$.sentiment"))))
     expected = normalise_sentiment(expected_sentiment)
-    verdict = F.when(F.coalesce(predicted == expected, F.lit(False)), PASS).otherwise(FAIL)
+    verdict = F.when(F.coalesce(predicted == expected, F.lit(False)), F.lit(PASS)).otherwise(F.lit(FAIL))
     return F.when(output.isNotNull() & expected.isNotNull(), verdict)
 
 
 def schema_verdict(output: Column) -> Column:
     """pass when the output is a valid insight object with correctly typed fields."""
     reason = J.insight_shape_reason(output, J.strict_json(output))
-    return F.when(output.isNotNull(), F.when(reason.isNull(), PASS).otherwise(FAIL))
+    return F.when(output.isNotNull(), F.when(reason.isNull(), F.lit(PASS)).otherwise(F.lit(FAIL)))
 
 
 def topics_verdict(output: Column, expected_topics: Column) -> Column:
@@ -61,7 +61,7 @@ def topics_verdict(output: Column, expected_topics: Column) -> Column:
     expected = normalise_topics(expected_topics)
     in_vocab = F.forall(predicted, lambda t: F.array_contains(vocabulary(), t))
     good = F.coalesce(F.arrays_overlap(predicted, expected) & in_vocab, F.lit(False))
-    return F.when(output.isNotNull() & (F.size(expected) > 0), F.when(good, PASS).otherwise(FAIL))
+    return F.when(output.isNotNull() & (F.size(expected) > 0), F.when(good, F.lit(PASS)).otherwise(F.lit(FAIL)))
 
 
 def rule_verdicts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -147,7 +147,7 @@ def pass_rates(verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = verdicts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_total"),
         F.count("verdict").alias("n_scored"),
-        F.count(F.when(F.col("verdict") == PASS, 1)).alias("n_pass"),
+        F.count(F.when(F.col("verdict") == F.lit(PASS), 1)).alias("n_pass"),
     )
     return counts.withColumn("pass_rate", rate(F.col("n_pass"), F.col("n_scored")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import is_blank, text_key
 from reviewlens.functions.timecols import utc_date, utc_midnight, utc_month
 from reviewlens.operators import merge as MG
+from reviewlens.operators.clusters import near_duplicate_clusters
 from reviewlens.operators.current import latest_reviews
 from reviewlens.sources import schemas, sinks, tables
 
@@ -117,3 +118,12 @@ def approx_distinct_texts(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     return keyed.groupBy("franchiseID", "month").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.approx_count_distinct("k", rsd).alias("distinct_texts")
     )
+
+
+def near_duplicate_review_clusters(spark: SparkSession, data_dir: str, min_prefix: int = 40) -> DataFrame:
+    """Reviews whose normalised texts are copies or extensions of one another, by cluster."""
+    latest = latest_reviews(tables.reviews(spark, data_dir)).where(
+        F.col("review").isNotNull() & ~is_blank(F.col("review"))
+    )
+    keyed = latest.select("new_id", text_key(F.col("review")).alias("text_key"))
+    return near_duplicate_clusters(keyed, "new_id", "text_key", min_prefix)
