@@ -42,12 +42,16 @@ def _call(client, prompt, choices, max_attempts, backoff_s, counter):
             text, reported_ms = client.complete(prompt, choices)
             latency = reported_ms if reported_ms is not None else (time.perf_counter() - started) * 1000.0
             return text, None, latency, attempt
-        except ModelCallError as err:
-            error = str(err)
-            if not err.retryable:
-                return None, error, None, attempt
-        except Exception as err:  # transport bugs surface as row errors, not job failures
-            error = f"{type(err).__name__}: {err}"
+        except Exception as err:
+            # Backend errors carry ``retryable`` (matched by attribute, since a
+            # backend shipped by value may raise its own copy of the class);
+            # anything else is a transport bug, recorded on the row and retried.
+            if hasattr(err, "retryable"):
+                error = str(err)
+                if not err.retryable:
+                    return None, error, None, attempt
+            else:
+                error = f"{type(err).__name__}: {err}"
         if attempt < max_attempts:
             time.sleep(backoff_s * (2 ** (attempt - 1)))
     return None, error, None, max_attempts
