@@ -47,6 +47,25 @@ def strict_json(text: Column) -> Column:
     return F.struct(valid.alias("valid"), value.alias("value"))
 
 
+def with_strict_json(df, text: str, name: str):
+    """Add ``<name>_valid`` and ``<name>`` (the parsed variant) for column ``text``.
+
+    The parse is a separate projection referenced several times, so Catalyst
+    keeps it as one evaluation per row instead of inlining it into every
+    field extraction.
+    """
+    wrapped = f"{name}__wrapped"
+    step = df.withColumn(wrapped, _wrapped(F.col(text)))
+    w = F.col(wrapped)
+    ends_right = (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARKER)) & F.try_variant_get(
+        w, "$[2]", "variant"
+    ).isNull()
+    valid = F.when(F.col(text).isNotNull(), F.coalesce(ends_right, F.lit(False)))
+    step = step.withColumn(f"{name}_valid", valid)
+    step = step.withColumn(name, F.when(F.col(f"{name}_valid"), F.try_variant_get(w, "$[0]", "variant")))
+    return step.drop(wrapped)
+
+
 def variant_type(value: Column, path: str = "$") -> Column:
     """Type name of the JSON value at ``path`` (``STRING``, ``OBJECT<...>``, ``VOID`` for null)."""
     return F.schema_of_variant(F.try_variant_get(value, path, "variant"))

@@ -19,11 +19,12 @@ def parse_strict(df: DataFrame, text: str, *, object_required: bool = False) ->
     text is not strictly valid JSON or, with ``object_required``, when the
     valid value is not an object.
     """
-    parsed = df.withColumn("__json", J.strict_json(F.col(text)))
-    value = F.col("__json.value")
-    usable = F.col("__json.valid") & J.is_object(value)
+    parsed = J.with_strict_json(df, text, "__json")
+    value = F.col("__json")
+    valid = F.col("__json_valid")
+    usable = valid & J.is_object(value)
     fields = J.strict_insight_fields(value)
-    bad = ~usable if object_required else ~F.col("__json.valid")
+    bad = ~usable if object_required else ~valid
     out = parsed.select(
         *df.columns,
         *[F.when(usable, c).alias(name) for name, c in fields.items()],
@@ -46,8 +47,9 @@ def parse_lenient(df: DataFrame, text: str) -> DataFrame:
 
 def with_reason(df: DataFrame, text: str, reason: str = "reason") -> DataFrame:
     """Add the first schema problem of each answer (NULL when it is a valid insight)."""
-    parsed = df.withColumn("__json", J.strict_json(F.col(text)))
-    return parsed.select(*df.columns, J.insight_shape_reason(F.col(text), F.col("__json")).alias(reason))
+    parsed = J.with_strict_json(df, text, "__json")
+    checked = F.struct(F.col("__json_valid").alias("valid"), F.col("__json").alias("value"))
+    return parsed.select(*df.columns, J.insight_shape_reason(F.col(text), checked).alias(reason))
 
 
 def is_valid_object(text: str) -> F.Column:
