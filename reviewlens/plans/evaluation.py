@@ -24,6 +24,8 @@ from reviewlens.sources import sinks, tables
 
 DEFAULT_PROMPT = "bakery.review_insights"
 BASE_RUN, CANDIDATE_RUN = "eval_v1", "eval_v2"
+# Verdict columns the summaries read; the free-text rationale is never shuffled.
+VERDICT_COLUMNS = ("run_name", "record_id", "judge", "verdict", "judged_at")
 
 
 def golden(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +144,8 @@ def pair_runs(spark: SparkSession, data_dir: str, base: str = BASE_RUN, candidat
     other. The request hash is the SHA-256 of the golden review, so pairing
     does not depend on the prompt version.
     """
-    latest = latest_verdicts(tables.judge_verdicts(spark, data_dir).where(F.col("run_name").isin(base, candidate)))
+    verdicts = tables.judge_verdicts(spark, data_dir).where(F.col("run_name").isin(base, candidate))
+    latest = latest_verdicts(verdicts.select(*VERDICT_COLUMNS))
     sides = latest.groupBy("record_id", "judge").agg(
         F.max(F.when(F.col("run_name") == base, F.struct(F.col("verdict")))).alias("b"),
         F.max(F.when(F.col("run_name") == candidate, F.struct(F.col("verdict")))).alias("c"),
@@ -166,7 +169,7 @@ def judge_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = E.rule_verdicts(predictions_with_labels(spark, data_dir), ["run_name", "record_id"]).withColumnRenamed(
         "verdict", "rule"
     )
-    stored = latest_verdicts(tables.judge_verdicts(spark, data_dir)).select(
+    stored = latest_verdicts(tables.judge_verdicts(spark, data_dir).select(*VERDICT_COLUMNS)).select(
         "run_name", "record_id", "judge", E.normalised_stored_verdict(F.col("verdict")).alias("stored")
     )
     both = rules.join(stored, ["run_name", "record_id", "judge"]).where(

@@ -21,20 +21,30 @@ from reviewlens.sources import sinks, tables
 DEFAULT_PROMPT = "bakery.review_insights"
 
 
-def current_answers(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+CURRENT_KEY = ("review_id", "prompt_version", "processed_at", "attempt")
+
+
+def current_answers(
+    spark: SparkSession, data_dir: str, version: int | None = None, columns: tuple[str, ...] | None = None
+) -> DataFrame:
     """Current row per (review_id, prompt_version), optionally for one version.
 
     The version filter is applied before the aggregation so it reaches the
-    Parquet scan.
+    Parquet scan, and ``columns`` (besides key and order) are selected before
+    it, so the scan reads only what the report uses.
     """
     log = tables.insight_log(spark, data_dir)
     if version is not None:
         log = log.where(F.col("prompt_version") == version)
+    if columns is not None:
+        log = log.select(*CURRENT_KEY, *[c for c in columns if c not in CURRENT_KEY])
     return current_insights(log)
 
 
-def lenient_current(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
-    return parse_lenient(current_answers(spark, data_dir, version), "insight")
+def lenient_current(
+    spark: SparkSession, data_dir: str, version: int | None = None, columns: tuple[str, ...] = ()
+) -> DataFrame:
+    return parse_lenient(current_answers(spark, data_dir, version, ("insight", *columns)), "insight")
 
 
 def insight_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +56,7 @@ def insight_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insight_parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current answers parsed strictly: exactly one JSON value, fields only when typed right."""
-    parsed = parse_strict(current_answers(spark, data_dir), "insight")
+    parsed = parse_strict(current_answers(spark, data_dir, columns=("insight",)), "insight")
     return parsed.select("review_id", "prompt_version", "sentiment", "topics", "has_feedback", "summary", "parse_error")
 
 
@@ -65,7 +75,7 @@ def metric_drift(
     spark: SparkSession, data_dir: str, version: int = 1, threshold: float = 10.0, days: int = 7
 ) -> DataFrame:
     """Daily negative, parse-failure and topic shares against the previous week."""
-    current = lenient_current(spark, data_dir, version).where(F.col("review_date").isNotNull())
+    current = lenient_current(spark, data_dir, version, ("review_date",)).where(F.col("review_date").isNotNull())
     rows = current.select(
         utc_date(F.col("review_date")).alias("day"),
         "sentiment",
@@ -77,7 +87,7 @@ def metric_drift(
 
 def franchise_sentiment_scorecard(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
     """Per franchise: current insights by sentiment and the negative share."""
-    current = lenient_current(spark, data_dir, version)
+    current = lenient_current(spark, data_dir, version, ("franchiseID",))
     s = F.col("sentiment")
     counts = current.groupBy("franchiseID").agg(
         F.count(F.lit(1)).alias("n"),
@@ -98,7 +108,7 @@ def franchise_sentiment_scorecard(spark: SparkSession, data_dir: str, version: i
 
 def franchise_topic_counts(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
     """Topic mentions per franchise, and how many distinct reviews mention each topic."""
-    mentions = lenient_current(spark, data_dir, version).select(
+    mentions = lenient_current(spark, data_dir, version, ("franchiseID",)).select(
         "franchiseID", "review_id", F.explode("topics").alias("topic")
     )
     return mentions.groupBy("franchiseID", "topic").agg(
@@ -108,7 +118,7 @@ def franchise_topic_counts(spark: SparkSession, data_dir: str, version: int = 1)
 
 def sentiment_trend_monthly(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
     """Monthly sentiment counts and shares per franchise."""
-    current = lenient_current(spark, data_dir, version).select(
+    current = lenient_current(spark, data_dir, version, ("franchiseID", "review_date")).select(
         "franchiseID", utc_month(F.col("review_date")).alias("month"), "sentiment"
     )
     counts = current.groupBy("franchiseID", "month", "sentiment").agg(F.count(F.lit(1)).alias("cnt"))
@@ -118,7 +128,7 @@ def sentiment_trend_monthly(spark: SparkSession, data_dir: str, version: int = 1
 
 def feedback_digest(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
     """Actionable feedback per franchise and summary text, with how often and how recently."""
-    current = lenient_current(spark, data_dir, version)
+    current = lenient_current(spark, data_dir, version, ("franchiseID", "review_date"))
     summary = collapse_white_space(F.col("summary"))
     with_feedback = current.where(F.col("has_feedback") & (summary != F.lit(""))).select(
         "franchiseID", summary.alias("summary"), "review_date"
@@ -132,7 +142,7 @@ def franchise_negative_alerts(
     spark: SparkSession, data_dir: str, version: int = 1, min_rows: int = 20, threshold: float = 10.0, days: int = 7
 ) -> DataFrame:
     """Shop-days whose negative share jumps against the shop's own previous week."""
-    current = lenient_current(spark, data_dir, version).where(
+    current = lenient_current(spark, data_dir, version, ("franchiseID", "review_date")).where(
         F.col("review_date").isNotNull() & F.col("franchiseID").isNotNull()
     )
     daily = current.groupBy("franchiseID", utc_date(F.col("review_date")).alias("day")).agg(
@@ -201,7 +211,7 @@ def insights_as_served(
         F.max("m").over(upto)["version"].alias("production_version"),
     )
     intervals = sinks.broadcast_if_small(intervals)
-    current = current_answers(spark, data_dir).select("review_id", "prompt_version", "processed_at")
+    current = current_answers(spark, data_dir, columns=()).select("review_id", "prompt_version", "processed_at")
     hit = (F.col("processed_at") >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col("processed_at") < F.col("valid_to"))
     )
