@@ -121,7 +121,8 @@ def quality_score(text: Column, model: CompressionClassifier) -> Column:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None, per_class: int = PER_CLASS) -> CompressionClassifier:
     """Fits on at most about ``per_class`` labelled texts of each class; ``learn`` restricts the labels."""
-    return CompressionClassifier.fit(*labelled_texts(docs, labels, "quality", per_class, F.lit(True) if learn is None else learn))
+    texts, quality, _ = labelled_texts(docs, labels, "quality", per_class, F.lit(True) if learn is None else learn)
+    return CompressionClassifier.fit(texts, quality)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

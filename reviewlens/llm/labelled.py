@@ -11,21 +11,26 @@ def fold(key: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds, F.lit(0))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, learn: Column) -> tuple[list[str], list[int]]:
-    """About ``per_class`` whole texts of each label (0 and 1), picked by a hash of ``doc_id``.
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label: str, per_class: int, learn: Column, group: str | None = None
+) -> tuple[list[str], list[int], list[str | None]]:
+    """Whole texts, labels and values of the column ``group`` of about ``per_class`` documents of each label.
 
-    ``learn`` says which rows of ``labels`` may be used. A ``doc_id`` that occurs repeatedly gives one text;
-    NULL keys, labels and texts are left out.
+    Labels are 0 and 1; documents are picked by a hash of ``doc_id``. ``learn`` says which rows of ``labels``
+    may be used. A ``doc_id`` that occurs repeatedly gives one text; NULL keys, labels and texts are left out.
     """
     usable = labels.where(learn & F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).select(
         F.col("doc_id").alias("id"), F.col(label).cast("int").alias("y")
     )
     share = {r.y: per_class / r.n for r in usable.groupBy("y").agg(F.count("*").alias("n")).collect()}
     if not share:
-        return [], []
+        return [], [], []
     draw = F.pmod(F.xxhash64(F.lit(label), "id"), F.lit(1 << 20)) / (1 << 20)
     picked = usable.where(draw < F.when(F.col("y") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0)))
     picked = picked.groupBy("id").agg(F.max("y").alias("y"))  # at most a few more than two times per_class
-    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").alias("t")).where("t IS NOT NULL")
-    rows = texts.join(F.broadcast(picked), "id").groupBy("id", "y").agg(F.max("t").alias("t")).orderBy("id").toArrow()
-    return rows["t"].to_pylist(), rows["y"].to_pylist()
+    texts = docs.where("text IS NOT NULL").select(
+        F.col("doc_id").alias("id"), F.struct("text", (F.col(group) if group else F.lit(None)).cast("string")).alias("found")
+    )
+    rows = texts.join(F.broadcast(picked), "id").groupBy("id", "y").agg(F.max("found").alias("found")).orderBy("id")
+    columns = rows.select("found.*", "y").toArrow().columns
+    return columns[0].to_pylist(), columns[2].to_pylist(), columns[1].to_pylist()
