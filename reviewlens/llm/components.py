@@ -11,12 +11,11 @@ from reviewlens.sources.sinks import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, its component's smallest node, for every node of ``edges`` (``a``, ``b``).
 
-    Nodes of one orderable type; self-links and repeated edges are welcome, NULL nodes are ignored. Each turn
+    Nodes are of one orderable type; links to itself or to NULL say nothing about a node. Each turn
     links all larger neighbours of a node, then all smaller ones, to the smallest neighbour, until only stars
     are left. Every turn is written to the shared checkpoint folder, and no neighbourhood is ever gathered.
     """
-    nodes = edges.where("a IS NOT NULL AND b IS NOT NULL")
-    links = materialize(_downward(nodes))
+    links = materialize(_downward(edges))
     before = None
     while (now := _checksum(links)) != before:
         before = now
@@ -32,11 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         )
     roots = links.select(F.col("b").alias("node")).distinct()
-    alone = nodes.where("a = b").select(F.col("a").alias("node"))
-    stars = links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("node", F.col("node").alias("root")))
-    return stars.union(
-        alone.distinct().join(stars.select("node"), "node", "left_anti").select("node", F.col("node").alias("root"))
-    )
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("node", F.col("node").alias("root")))
 
 
 def _downward(links: DataFrame) -> DataFrame:

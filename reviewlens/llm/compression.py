@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.labelled import fold, labelled_texts
+from reviewlens.llm.labelled import in_fold, labelled_texts
 from reviewlens.sources.tables import table_path
 
 #: Texts are compressed in blocks, so that the dictionary matters as much at the end of a long text.
@@ -128,7 +128,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a quarter of the labels stays unseen to measure accuracy."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    held_out = fold(F.col("doc_id"), 4) == 2
+    held_out = in_fold(F.col("doc_id"), 4, 2)
     model = fit_quality(docs, spark.read.parquet(table_path(data_dir, "labels")), ~held_out)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fold(key: Column, folds: int) -> Column:
-    """A fixed part of the rows, from 0: CRC-32 of the key's text, modulo ``folds``; 0 for a NULL key."""
-    return F.coalesce(F.crc32(key.cast("string")) % folds, F.lit(0))
+def in_fold(key: Column, folds: int, part: int) -> Column:
+    """Whether the CRC-32 of the key's text, modulo ``folds``, is ``part``; a NULL key is in no part."""
+    return F.coalesce(F.crc32(key.cast("string")) % folds == part, F.lit(False))
 
 
 def labelled_texts(

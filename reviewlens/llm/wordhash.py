@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import numpy as np
 #: Bytes hashed at a time; longer texts are taken in parts that end between words.
 PART = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
-_WHOLE = 1 << 64
+_SPACE = re.compile(rb"[ \t-\r]")
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -19,14 +20,23 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class WordHasher:
-    """Words are runs of ASCII letters and digits and of all characters beyond ASCII, in lower case."""
+    """Hashes each word and its first ``beginning`` bytes.
 
-    def __init__(self, beginning: int):
-        """``beginning``: bytes of a word that its second hash covers."""
-        self._beginning = beginning
-        self._up, self._down = _powers(_BASE, PART + 1), _powers(pow(_BASE, -1, _WHOLE), PART + 1)
-        self._in_word = np.zeros(256, bool)
-        self._in_word[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+    By default words are runs of ASCII letters and digits and of all characters beyond ASCII, in lower case. With
+    ``between_spaces``, words are whatever stands between ASCII white space, and only A-Z are put in lower case.
+    """
+
+    def __init__(self, beginning: int, between_spaces: bool = False):
+        self._beginning, self._between_spaces = beginning, between_spaces
+        self._make_powers(PART + 1)
+        self._in_word = np.full(256, between_spaces)
+        if between_spaces:
+            self._in_word[[32, *range(9, 14)]] = False
+        else:
+            self._in_word[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+
+    def _make_powers(self, n: int) -> None:
+        self._up, self._down = _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(hash of the word, hash of its beginning) for every word in order, and the words of each text."""
@@ -41,8 +51,9 @@ class WordHasher:
             np.add.at(counts, owners, words)
 
         for k, text in enumerate(texts):
-            for part in _parts(text.lower().encode("utf-8", "replace")):
-                if size + len(part) >= PART:
+            data = text.encode("utf-8", "replace").lower() if self._between_spaces else text.lower().encode("utf-8", "replace")
+            for part in _parts(data):
+                if parts and size + len(part) >= PART:
                     hash_parts()
                     parts, owners, size = [], [], 0
                 parts.append(part)
@@ -54,6 +65,8 @@ class WordHasher:
 
     def _hash(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data = np.frombuffer(b" ".join(parts), np.uint8)
+        if len(data) >= len(self._up):  # a word longer than a part
+            self._make_powers(len(data) + 1)
         inside = np.concatenate([[False], self._in_word[data], [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         start, end = edges[::2], edges[1::2]
@@ -71,7 +84,8 @@ class WordHasher:
 def _parts(data: bytes) -> Iterator[bytes]:
     at = 0
     while len(data) - at > PART // 2:
-        end = data.rfind(b" ", at, at + PART // 2) + 1 or at + PART // 2
+        space = _SPACE.search(data, at + PART // 4)
+        end = space.end() if space else len(data)
         yield data[at:end]
         at = end
     yield data[at:]
