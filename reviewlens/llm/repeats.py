@@ -220,6 +220,30 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
     return keyed.join(spans, "key", "left").select("doc", "data", without_spans(F.col("data"), F.col("spans")).alias("cut"))
 
 
+def _characters(data: Column) -> Column:
+    """Text of bytes that may begin or end within a character; such parts of characters go."""
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield pa.array([x.as_py().decode("utf-8", "ignore") for x in values], pa.string())
+
+    return decode(data)
+
+
+def shortened(docs: DataFrame, text: str = "text", size: str = "n_chars", length: int = LENGTH) -> DataFrame:
+    """``docs`` without repeated passages; the column ``size``, if there is one, is the text's new length.
+
+    Documents of which only white space is left are dropped; those without repeats stay as they are.
+    """
+    rows = remove_repeats(docs, text, length)
+    changed = F.col("cut.n_removed") > 0
+    rows = rows.select("doc", changed.alias("changed"), F.when(changed, _characters(F.col("cut.kept"))).otherwise(F.col("doc")[text]).alias("new"))
+    rows = rows.where(~F.col("changed") | F.col("new").rlike(r"\S"))
+    values = {text: F.col("new"), size: F.when(F.col("changed"), F.length("new")).otherwise(F.col("doc")[size]) if size in docs.columns else None}
+    return rows.select(*(values.get(c, F.col("doc")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 400 bytes that the corpus repeats."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")

@@ -183,21 +183,38 @@ def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
     return connected_components(links).select(F.col("node").alias("print"), "root")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+def _rooted(docs: DataFrame, key: str, text: str, words: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's ``id`` and ``print``; every fingerprint's smallest id (``first``) and group (``root``)."""
+    rows = materialize(docs.select(F.col(key).alias("id"), fingerprint(F.col(text), words).alias("print")))
+    prints = materialize(rows.groupBy("print").agg(F.min("id").alias("first")))
+    roots = link_fingerprints(prints, distance)
+    return rows, materialize(prints.join(roots, "print", "left").select("print", "first", F.coalesce("root", "print").alias("root")))
+
+
+def near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
+) -> DataFrame:
     """One row per document: ``id``, ``print``, ``component``.
 
     ``component`` is the smallest id that links lead to, the document's own included. Texts without words all
     have fingerprint 0 and are linked like others; rows with a NULL id take part and count for no smallest id.
     """
-    rows = materialize(docs.select(F.col(key).alias("id"), fingerprint(F.col(text), words).alias("print")))
-    prints = materialize(rows.groupBy("print").agg(F.min("id").alias("first")))
-    roots = link_fingerprints(prints, distance)
-    rooted = prints.join(roots, "print", "left").select("print", "first", F.coalesce("root", "print").alias("root"))
-    rooted = materialize(rooted)
+    rows, rooted = _rooted(docs, key, text, words, distance)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component"))
     return rows.join(rooted.join(smallest, "root").select("print", "component"), "print")
 
 
+def one_of_each(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest id."""
+    _, rooted = _rooted(docs, key, text, words, distance)
+    chosen = rooted.groupBy("root").agg(F.min_by("print", F.struct(F.isnull("first"), "first", "print")).alias("print"))
+    marked = docs.select(F.struct("*").alias("doc"), F.col(key).alias("id"), fingerprint(F.col(text), words).alias("print"))
+    copies = marked.groupBy("print").agg(F.min_by("doc", F.struct(F.isnull("id"), "id")).alias("doc"))
+    return copies.join(chosen.select("print"), "print", "left_semi").select("doc.*")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near-duplicates it belongs to."""
     found = near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
