@@ -11,7 +11,7 @@ guarantees:
   requiring exactly that marker as the second and last element closes the
   trailing-text gap. Field types are then checked on the parsed value itself,
   so ``"true"`` is not a boolean and ``1`` is not a string.
-* **Lenient** (:func:`lenient_insight`): ``from_json`` as monitoring reads
+* **Lenient** (:func:`lenient_insight_fields`): ``from_json`` as monitoring reads
   stored answers: a leading object is used even when text follows, single
   quotes are accepted, scalars become their text where a string is expected,
   and other mismatches null only the affected field.
@@ -23,13 +23,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import SENTIMENTS
-from reviewlens.sources.schemas import INSIGHT
-
-_END_MARKER = "reviewlens:end-of-value"
 
 
 def _wrapped(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _END_MARKER + '"]')))
+    # The end marker is the text's own checksum, which the text cannot hold.
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
 
 
 def strict_json(text: Column) -> Column:
@@ -39,7 +37,7 @@ def strict_json(text: Column) -> Column:
     JSON value; ``value`` is the parsed value when valid, else NULL.
     """
     wrapped = _wrapped(text)
-    ends_right = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER)) & F.try_variant_get(
+    ends_right = (F.try_variant_get(wrapped, "$[1]", "string") == F.md5(text)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
     valid = F.when(text.isNotNull(), F.coalesce(ends_right, F.lit(False)))
@@ -57,7 +55,7 @@ def with_strict_json(df, text: str, name: str):
     wrapped = f"{name}__wrapped"
     step = df.withColumn(wrapped, _wrapped(F.col(text)))
     w = F.col(wrapped)
-    ends_right = (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARKER)) & F.try_variant_get(
+    ends_right = (F.try_variant_get(w, "$[1]", "string") == F.md5(F.col(text))) & F.try_variant_get(
         w, "$[2]", "variant"
     ).isNull()
     valid = F.when(F.col(text).isNotNull(), F.coalesce(ends_right, F.lit(False)))
@@ -131,9 +129,31 @@ def insight_shape_reason(text: Column, parsed: Column) -> Column:
     )
 
 
-def lenient_insight(text: Column) -> Column:
-    """``from_json`` of stored model text into the insight struct."""
-    return F.from_json(text, INSIGHT)
+def lenient_insight_fields(text: Column, read: Column) -> dict[str, Column]:
+    """Insight fields of ``read``, which is ``from_json`` of ``text``.
+
+    ``from_json`` writes an object or array that stands where a string is
+    expected as its JSON text; here the field is NULL then. The text is read
+    again for its types only where a value looks like one.
+    """
+    typed = F.from_json(text, "sentiment variant, topics array<variant>, actionable_feedback struct<summary: variant>")
+
+    def looks_nested(value: Column) -> Column:
+        return F.coalesce(value.rlike(r"^[\[{]"), F.lit(False))
+
+    def nested(value: Column) -> Column:
+        return F.coalesce(F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)<"), F.lit(False))
+
+    def text_field(value: Column, variant: Column) -> Column:
+        return F.when(looks_nested(value), F.when(~nested(variant), value)).otherwise(value)
+
+    topics = read["topics"]
+    return {
+        "sentiment": text_field(read["sentiment"], typed["sentiment"]),
+        "topics": F.when(F.coalesce(F.exists(topics, looks_nested), F.lit(False)), F.when(~F.exists(typed["topics"], nested), topics)).otherwise(topics),
+        "has_feedback": read["actionable_feedback"]["has_feedback"],
+        "summary": text_field(read["actionable_feedback"]["summary"], typed["actionable_feedback"]["summary"]),
+    }
 
 
 def _short_escapes_to_unicode(json_text: Column) -> Column:

@@ -64,7 +64,7 @@ def text_key(text: Column, *, drop_zero_width: bool = True) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for empty text or text made only of white space and zero-width spaces."""
-    return F.regexp_like(text, F.lit("^(" + WHITE_SPACE_CLASS + "|\\x{200B})*$"))
+    return ~F.regexp_like(text, F.lit(r"[^\p{IsWhite_Space}\x{1C}-\x{1F}\x{200B}]"))
 
 
 def code_points(text: Column) -> Column:

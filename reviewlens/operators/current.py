@@ -30,10 +30,10 @@ def pick_per_key(
     deterministic and independent of partitioning. Output columns keep the
     input order.
     """
-    others = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    others = [c for c in df.columns if c not in keys and c not in [o for o in order if isinstance(o, str)]]
+    # Each column is packed once; long texts would otherwise be shuffled twice.
     packed = F.struct(
-        *[c.alias(f"__o{i}") for i, c in enumerate(order_cols)],
+        *[F.col(o) if isinstance(o, str) else o.alias(f"__o{i}") for i, o in enumerate(order)],
         *[F.col(c) for c in others],
     )
     agg = F.min(packed) if smallest else F.max(packed)

@@ -10,7 +10,6 @@ judge) so every summary is a plain aggregation.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,27 +77,6 @@ def rule_verdicts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return predictions.select(*keys, F.inline(verdicts))
 
 
-@dataclass(frozen=True)
-class Judge:
-    """A model judge: instructions with ``{{ inputs }}``, ``{{ outputs }}`` and ``{{ expectations }}``."""
-
-    name: str
-    instructions: str
-    model: str
-    verdicts: tuple[str, ...]
-
-
-def load_judges(judges: DataFrame, names: Sequence[str] | None = None, max_judges: int = 1000) -> list[Judge]:
-    """Judge definitions, read as configuration (raises rather than truncates past ``max_judges``)."""
-    rows = judges.limit(max_judges + 1).collect()
-    if len(rows) > max_judges:
-        raise ValueError(f"more than {max_judges} judges configured")
-    out = [Judge(r["name"], r["instructions"], r["model"], tuple(r["verdicts"] or ())) for r in rows]
-    if names is not None:
-        out = [j for j in out if j.name in names]
-    return out
-
-
 def judge_prompt_values(review: Column, output: Column, sentiment: Column, topics: Column) -> dict[str, Column]:
     """Values for judge instructions: the request, the raw answer and the stored labels as JSON."""
     return {
@@ -111,7 +89,7 @@ def judge_prompt_values(review: Column, output: Column, sentiment: Column, topic
 def model_verdicts(
     predictions: DataFrame,
     keys: Sequence[str],
-    judges: Sequence[Judge],
+    judges: DataFrame,
     backend: ModelBackend,
     *,
     max_in_flight: int = 1,
@@ -119,24 +97,30 @@ def model_verdicts(
     """Ask a model judge about every prediction, one call per prediction and judge.
 
     ``predictions`` has ``keys``, ``review``, ``output``, ``expected_sentiment``
-    and ``expected_topics``. Each prediction fans out to one row per judge
-    with a generator (no join); NULL output makes no call. Answers outside
-    the judge's allowed verdicts become NULL.
+    and ``expected_topics``; ``judges`` has ``name``, ``instructions`` with
+    ``{{ inputs }}``, ``{{ outputs }}`` and ``{{ expectations }}``, ``model`` and
+    ``verdicts``. Each judge asks its own model. NULL output makes no call;
+    answers outside the judge's allowed verdicts become NULL.
     """
     values = judge_prompt_values(F.col("review"), F.col("output"), F.col("expected_sentiment"), F.col("expected_topics"))
-    per_judge = F.array(
-        *[
-            F.struct(
-                F.lit(j.name).alias("judge"),
-                F.when(F.col("output").isNotNull(), P.render(j.instructions, values)).alias("judge_prompt"),
-                F.array(*[F.lit(v) for v in j.verdicts]).cast("array<string>").alias("allowed"),
-            )
-            for j in judges
-        ]
+    asked = judges.select(F.col("name").alias("judge"), "instructions", F.col("model").alias("judge_model"), F.col("verdicts").alias("allowed"))
+    # Every judge sees every prediction, so each prediction has a row per judge.
+    requests = predictions.crossJoin(asked).select(
+        *keys,
+        "judge",
+        "judge_model",
+        "allowed",
+        F.when(F.col("output").isNotNull(), P.render_column(F.col("instructions"), values)).alias("judge_prompt"),
     )
-    requests = predictions.select(*keys, F.inline(per_judge))
     answered = ai_query(
-        requests, "judge_prompt", backend, choices="allowed", response="answer", error="judge_error", max_in_flight=max_in_flight
+        requests,
+        "judge_prompt",
+        backend,
+        choices="allowed",
+        model="judge_model",
+        response="answer",
+        error="judge_error",
+        max_in_flight=max_in_flight,
     )
     verdict = F.when(F.array_contains(F.col("allowed"), F.col("answer")), F.col("answer"))
     return answered.select(*keys, "judge", verdict.alias("verdict"))

@@ -1,7 +1,7 @@
 """``ai_query``: send each row's prompt to a model and keep the raw answer.
 
 Model calls are the dominant cost, and Catalyst cannot see that. The
-operator therefore runs as ``mapInPandas``, a physical operator that is
+operator therefore runs as ``mapInArrow``, a physical operator that is
 evaluated once per partition per action (a projected Python UDF may be
 re-evaluated when later filters or projections reference it), and:
 
@@ -22,17 +22,20 @@ from __future__ import annotations
 
 import math
 import time
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.operators.backends import ModelBackend, ModelCallError, RequestOptions
 
 
 def _call(client, prompt, choices, max_attempts, backoff_s, counter):
-    """One logical request: (response, error, latency_ms, attempts)."""
+    """One logical request: (response, error, latency_ms, attempts, whether trying again may help)."""
     error = None
     for attempt in range(1, max_attempts + 1):
         if counter is not None:
@@ -41,7 +44,7 @@ def _call(client, prompt, choices, max_attempts, backoff_s, counter):
         try:
             text, reported_ms = client.complete(prompt, choices)
             latency = reported_ms if reported_ms is not None else (time.perf_counter() - started) * 1000.0
-            return text, None, latency, attempt
+            return text, None, latency, attempt, None
         except Exception as err:
             # Backend errors carry ``retryable`` (matched by attribute, since a
             # backend shipped by value may raise its own copy of the class);
@@ -49,12 +52,12 @@ def _call(client, prompt, choices, max_attempts, backoff_s, counter):
             if hasattr(err, "retryable"):
                 error = str(err)
                 if not err.retryable:
-                    return None, error, None, attempt
+                    return None, error, None, attempt, False
             else:
                 error = f"{type(err).__name__}: {err}"
         if attempt < max_attempts:
             time.sleep(backoff_s * (2 ** (attempt - 1)))
-    return None, error, None, max_attempts
+    return None, error, None, max_attempts, True
 
 
 def ai_query(
@@ -64,6 +67,7 @@ def ai_query(
     *,
     options: RequestOptions = RequestOptions(),
     choices: str | None = None,
+    model: str | None = None,
     response: str = "response",
     error: str = "error",
     usage: bool = False,
@@ -76,10 +80,11 @@ def ai_query(
     """Append the model's raw answer to every row of ``df``.
 
     ``prompt`` names the prompt column; ``choices`` optionally names an
-    ``array<string>`` column of allowed answers (for judges). Adds
+    ``array<string>`` column of allowed answers (for judges), ``model`` a
+    column with the model to ask instead of that in ``options``. Adds
     ``response`` and ``error`` columns, and with ``usage`` also
     ``prompt_tokens`` and ``completion_tokens`` (ceil of code points / 4),
-    ``latency_ms`` and ``attempts``. ``call_counter`` is an optional Spark
+    ``latency_ms``, ``attempts`` and, for errors, ``retryable``. ``call_counter`` is an optional Spark
     accumulator incremented once per model call attempt.
     """
     fields = [T.StructField(response, T.StringType()), T.StructField(error, T.StringType())]
@@ -89,53 +94,68 @@ def ai_query(
             T.StructField("completion_tokens", T.LongType()),
             T.StructField("latency_ms", T.DoubleType()),
             T.StructField("attempts", T.IntegerType()),
+            T.StructField("retryable", T.BooleanType()),
         ]
     out_schema = T.StructType(df.schema.fields + fields)
 
-    def run(batches):
-        client = backend.open(options)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        clients: dict = {}
         pool = ThreadPoolExecutor(max_in_flight) if max_in_flight > 1 else None
         try:
-            for pdf in batches:
-                prompts = pdf[prompt].tolist()
-                allowed = pdf[choices].tolist() if choices else [None] * len(prompts)
-                todo = [i for i, p in enumerate(prompts) if isinstance(p, str)]
+            for batch in batches:
+                columns = {name: batch.column(batch.schema.get_field_index(name)).to_pylist() for name in {prompt, choices, model} if name}
+                prompts = columns[prompt]
+                models = columns[model] if model else [options.model] * len(prompts)
+                allowed = columns[choices] if choices else [None] * len(prompts)
+                todo = [i for i, p in enumerate(prompts) if p is not None]
+                for name in {models[i] for i in todo} - clients.keys():
+                    clients[name] = backend.open(replace(options, model=name or options.model))
 
                 def one(i):
-                    opts = allowed[i]
-                    opts = list(opts) if opts is not None else None
-                    return _call(client, prompts[i], opts, max_attempts, backoff_s, call_counter)
-
-                results = list(pool.map(one, todo)) if pool else [one(i) for i in todo]
-                n = len(prompts)
-                texts: list = [None] * n
-                errors: list = [None] * n
-                latency: list = [None] * n
-                attempts: list = [None] * n
-                for i, (text, err, ms, tries) in zip(todo, results):
+                    return _call(clients[models[i]], prompts[i], allowed[i], max_attempts, backoff_s, call_counter)
+
+                rows = [(None,) * 7] * len(prompts)
+                for i, (text, err, ms, tries, again) in zip(todo, pool.map(one, todo) if pool else map(one, todo), strict=True):
                     if err is not None and fail_on_error:
                         raise ModelCallError(f"model call failed after {tries} attempts: {err}", retryable=False)
-                    texts[i], errors[i], latency[i], attempts[i] = text, err, ms, tries
-                pdf = pdf.copy()
-                pdf[response] = pd.Series(texts, index=pdf.index, dtype=object)
-                pdf[error] = pd.Series(errors, index=pdf.index, dtype=object)
-                if usage:
-                    pdf["prompt_tokens"] = pd.Series(
-                        [math.ceil(len(p) / 4) if isinstance(p, str) else None for p in prompts],
-                        index=pdf.index,
-                        dtype="Int64",
-                    )
-                    pdf["completion_tokens"] = pd.Series(
-                        [math.ceil(len(t) / 4) if isinstance(t, str) else None for t in texts],
-                        index=pdf.index,
-                        dtype="Int64",
-                    )
-                    pdf["latency_ms"] = pd.Series(latency, index=pdf.index, dtype="Float64")
-                    pdf["attempts"] = pd.Series(attempts, index=pdf.index, dtype="Int32")
-                yield pdf
+                    rows[i] = (text, err, math.ceil(len(prompts[i]) / 4), None if text is None else math.ceil(len(text) / 4), ms, tries, again)
+                types = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.bool_())
+                answers = [pa.array([r[k] for r in rows], t) for k, t in enumerate(types)][: len(fields)]
+                # Other columns pass as they came, whatever their values.
+                yield pa.RecordBatch.from_arrays([*batch.columns, *answers], [*batch.schema.names, *(f.name for f in fields)])
         finally:
             if pool:
                 pool.shutdown()
-            client.close()
+            for client in clients.values():
+                client.close()
+
+    return df.mapInArrow(run, out_schema)
+
+
+def register_ai_query(
+    spark: SparkSession, backend: ModelBackend, *, options: RequestOptions = RequestOptions(), name: str = "ai_query", max_attempts: int = 3
+) -> None:
+    """Makes ``ai_query(model, prompt)`` callable in SQL; it gives the raw answer, NULL for a NULL prompt.
+
+    A call that fails for good fails the statement. Store the result of a
+    statement that calls it: every evaluation asks the model again.
+    """
 
-    return df.mapInPandas(run, out_schema)
+    @F.arrow_udf("string")
+    def ask(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        clients: dict = {}
+        for models, prompts in batches:
+            answers = []
+            for model, prompt in zip(models.to_pylist(), prompts.to_pylist(), strict=True):
+                if prompt is None:
+                    answers.append(None)
+                    continue
+                if model not in clients:
+                    clients[model] = backend.open(replace(options, model=model or options.model))
+                text, error, _, tries, _ = _call(clients[model], prompt, None, max_attempts, 0.5, None)
+                if error is not None:
+                    raise ModelCallError(f"model call failed after {tries} attempts: {error}", retryable=False)
+                answers.append(text)
+            yield pa.array(answers, pa.string())
+
+    spark.udf.register(name, ask.asNondeterministic())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import jsoncols as J
+from reviewlens.sources.schemas import INSIGHT
 
 INSIGHT_FIELDS = ("sentiment", "topics", "has_feedback", "summary")
 
@@ -35,14 +36,8 @@ def parse_strict(df: DataFrame, text: str, *, object_required: bool = False) ->
 
 def parse_lenient(df: DataFrame, text: str) -> DataFrame:
     """Add insight fields read leniently, as monitoring dashboards read them."""
-    parsed = df.withColumn("__insight", J.lenient_insight(F.col(text)))
-    return parsed.select(
-        *df.columns,
-        F.col("__insight.sentiment").alias("sentiment"),
-        F.col("__insight.topics").alias("topics"),
-        F.col("__insight.actionable_feedback.has_feedback").alias("has_feedback"),
-        F.col("__insight.actionable_feedback.summary").alias("summary"),
-    )
+    parsed = df.withColumn("__insight", F.from_json(F.col(text), INSIGHT))
+    return parsed.select(*df.columns, *[c.alias(name) for name, c in J.lenient_insight_fields(F.col(text), F.col("__insight")).items()])
 
 
 def with_reason(df: DataFrame, text: str, reason: str = "reason") -> DataFrame:

@@ -81,3 +81,21 @@ def daily_metric_drift(current: DataFrame, threshold: float = 10.0, days: int =
     move = F.col("value") - F.col("baseline")
     flagged = F.coalesce(F.when(F.col("both_ways"), F.abs(move) > threshold).otherwise(move > threshold), F.lit(False))
     return scored.select("day", "metric", "value", "baseline", flagged.alias("flagged"))
+
+
+def with_percentiles(summary: DataFrame, rows: DataFrame, groups: list[str], value: str, percentiles: dict[str, float]) -> DataFrame:
+    """``summary`` (one row per ``groups``) with nearest-rank percentiles of ``value``, NULL without values.
+
+    Values are counted first and then passed once in order, so that no task holds the values of a group.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("n"))
+    whole = Window.partitionBy(*groups)
+    upto = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = counts.groupBy(*groups).agg(F.sum("n").alias("size"))
+    same = [F.col(f"a.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups]
+    ranked = counts.withColumn("rank", F.sum("n").over(upto)).alias("a").join(sizes.alias("b"), same).select("a.*", "size")
+    found = ranked.groupBy(*groups).agg(
+        *[F.min(F.when(F.col("rank") * 10_000 >= F.col("size") * round(q * 10_000), F.col(value))).alias(name) for name, q in percentiles.items()]
+    )
+    same = [F.col(f"a.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups]
+    return summary.alias("a").join(found.alias("b"), same, "left").select("a.*", *percentiles)

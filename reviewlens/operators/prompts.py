@@ -193,6 +193,16 @@ def render(
     return F.concat(*pieces)
 
 
+def render_column(template: Column, values: Mapping[str, Column]) -> Column:
+    """Render templates that come from a column; values are copied verbatim, other variables stay as written."""
+    names = F.regexp_extract_all(template, F.lit(VARIABLE_PATTERN), F.lit(1))
+    written = F.regexp_extract_all(template, F.lit(VARIABLE_PATTERN), F.lit(0))
+    given = F.create_map(*[x for name, value in values.items() for x in (F.lit(name), value)])
+    filled = F.zip_with(names, written, lambda name, text: F.coalesce(F.element_at(given, name), text))
+    between = F.split(template, VARIABLE_PATTERN, -1)
+    return F.array_join(F.zip_with(between, filled, lambda text, value: F.concat(text, F.coalesce(value, F.lit("")))), "")
+
+
 def render_review(template: str, review: Column) -> Column:
     """Prompt for each review: every review placeholder replaced verbatim.
 
@@ -231,23 +241,10 @@ def examples_block(examples: Sequence[tuple[str, str]]) -> str:
     return "\n\n".join(f"Review: {review}\nOutput: {output}" for review, output in examples)
 
 
-def few_shot_examples(examples: DataFrame, prompt_name: str, max_examples: int = 1000) -> list[tuple[str, str]]:
-    """Ordered (review, output) examples of a prompt, read as prompt configuration.
-
-    Raises rather than truncating when the prompt has more than
-    ``max_examples`` examples, since the block must fit in every prompt.
-    """
-    rows = (
-        examples.where(F.col("prompt_name") == prompt_name)
-        .dropDuplicates(["prompt_name", "ord"])
-        .orderBy("ord")
-        .select("review", "output")
-        .limit(max_examples + 1)
-        .collect()
-    )
-    if len(rows) > max_examples:
-        raise PromptError(f"prompt {prompt_name!r} has more than {max_examples} examples")
-    return [(r["review"], r["output"]) for r in rows]
+def few_shot_examples(examples: DataFrame, prompt_name: str) -> list[tuple[str, str]]:
+    """Ordered (review, output) examples of a prompt; all of them become part of every prompt."""
+    rows = examples.where(F.col("prompt_name") == prompt_name).dropDuplicates(["prompt_name", "ord"]).orderBy("ord")
+    return [(r["review"], r["output"]) for r in rows.select("review", "output").collect()]
 
 
 def render_few_shot(template: str, examples: Sequence[tuple[str, str]], review: Column) -> Column:
@@ -255,3 +252,22 @@ def render_few_shot(template: str, examples: Sequence[tuple[str, str]], review:
     if "examples" not in template_variables(template):
         raise PromptError("template has no {{examples}} variable")
     return render(template, {"examples": examples_block(examples), REVIEW: review}, require=[REVIEW])
+
+
+def register_prompt(prompt_log: DataFrame, log_path: str, name: str, template: str, commit_message: str) -> int:
+    """Append a registration to the prompt log at ``log_path``; returns the new version of ``name``."""
+    version = prompt_log.where(F.col("name") == name).count() + 1
+    _append_entry(prompt_log, log_path, {"name": name, "template": template, "commit_message": commit_message}, "registered_at")
+    return version
+
+
+def set_alias(alias_log: DataFrame, log_path: str, name: str, alias: str, version: int) -> None:
+    """Point ``alias`` at a version from now on, by a new row in the alias log at ``log_path``."""
+    _append_entry(alias_log, log_path, {"name": name, "alias": alias, "version": version}, "set_at")
+
+
+def _append_entry(log: DataFrame, path: str, values: dict[str, object], time: str) -> None:
+    seq = (log.agg(F.max("seq")).first()[0] or 0) + 1
+    entry = {c: F.lit(v) for c, v in values.items()} | {"seq": F.lit(seq), time: F.current_timestamp()}
+    row = log.sparkSession.range(1).select(*(entry[f.name].cast(f.dataType).alias(f.name) for f in log.schema.fields))
+    row.write.mode("append").parquet(path)

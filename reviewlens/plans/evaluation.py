@@ -20,6 +20,7 @@ from reviewlens.operators.backends import HashInsightModel, HashJudgeModel, Mode
 from reviewlens.operators.current import golden_records, latest_predictions, latest_verdicts
 from reviewlens.operators.inference import ai_query
 from reviewlens.operators.insights import parse_strict
+from reviewlens.operators.monitoring import with_percentiles
 from reviewlens.sources import sinks, tables
 
 DEFAULT_PROMPT = "bakery.review_insights"
@@ -92,11 +93,9 @@ def pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     Every configured judge gets a row for every run, even with no verdicts.
     """
     verdicts = tables.judge_verdicts(spark, data_dir)
-    names = sorted({j.name for j in E.load_judges(tables.judges(spark, data_dir))})
     counts = E.pass_rates(verdicts, ["run_name", "judge"])
-    grid = verdicts.select("run_name").distinct().select(
-        "run_name", F.explode(F.array(*[F.lit(n) for n in names]).cast("array<string>")).alias("judge")
-    )
+    judges = tables.judges(spark, data_dir).select(F.col("name").alias("judge")).distinct()
+    grid = verdicts.select("run_name").distinct().crossJoin(judges)
     out = grid.join(counts, ["run_name", "judge"], "left")
     return out.select(
         "run_name",
@@ -121,9 +120,8 @@ def _two_run_counts(verdicts: DataFrame, base: str, candidate: str) -> DataFrame
 
 def compare_runs(spark: SparkSession, data_dir: str, base: str = BASE_RUN, candidate: str = CANDIDATE_RUN) -> DataFrame:
     """Two runs' pass rates side by side for each configured judge, with the difference."""
-    names = sorted({j.name for j in E.load_judges(tables.judges(spark, data_dir))})
     counts = _two_run_counts(tables.judge_verdicts(spark, data_dir), base, candidate)
-    judges = spark.createDataFrame([(n,) for n in names], "judge string")
+    judges = tables.judges(spark, data_dir).select(F.col("name").alias("judge")).distinct()
     out = judges.join(counts, "judge", "left").na.fill(0, ["base_scored", "base_pass", "candidate_scored", "candidate_pass"])
     base_rate = E.rate(F.col("base_pass"), F.col("base_scored"))
     cand_rate = E.rate(F.col("candidate_pass"), F.col("candidate_scored"))
@@ -172,24 +170,20 @@ def judge_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = latest_verdicts(tables.judge_verdicts(spark, data_dir).select(*VERDICT_COLUMNS)).select(
         "run_name", "record_id", "judge", E.normalised_stored_verdict(F.col("verdict")).alias("stored")
     )
-    both = rules.join(stored, ["run_name", "record_id", "judge"]).where(
-        F.col("rule").isNotNull() & F.col("stored").isNotNull()
-    )
-    agg = both.groupBy("run_name", "judge").agg(
-        F.count(F.lit(1)).alias("n_compared"), F.count(F.when(F.col("rule") == F.col("stored"), 1)).alias("n_agree")
-    )
-    return agg.select("run_name", "judge", "n_compared", "n_agree", (F.col("n_agree") / F.col("n_compared")).alias("agreement"))
+    both = rules.join(stored, ["run_name", "record_id", "judge"], "full")
+    same = F.col("rule") == F.col("stored")
+    agg = both.groupBy("run_name", "judge").agg(F.count(same).alias("n_compared"), F.count_if(same).alias("n_agree"))
+    return agg.withColumn("agreement", F.try_divide("n_agree", "n_compared"))
 
 
 def verdict_domain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts outside each judge's allowed answers, which pass rates count as failures."""
     verdicts = tables.judge_verdicts(spark, data_dir)
-    domains = sinks.broadcast_if_small(
-        tables.judges(spark, data_dir).select(F.col("name").alias("judge"), F.col("verdicts").alias("allowed"))
-    )
-    checked = verdicts.join(domains, "judge", "left")
+    domains = tables.judges(spark, data_dir).select(F.col("name").alias("judge"), F.col("verdicts").alias("allowed"))
+    # Counted first: what is joined has a row per distinct verdict, however many there are of each.
+    checked = verdicts.groupBy("run_name", "judge", "verdict").agg(F.count("*").alias("cnt")).join(domains, "judge", "left")
     out_of_domain = ~F.coalesce(F.array_contains(F.col("allowed"), F.col("verdict")), F.lit(False))
-    return checked.where(out_of_domain).groupBy("run_name", "judge", "verdict").agg(F.count(F.lit(1)).alias("cnt"))
+    return checked.where(out_of_domain).select("run_name", "judge", "verdict", "cnt")
 
 
 def sentiment_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,13 +321,12 @@ def pass_rate_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def eval_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction latency (mean and nearest-rank percentiles) and failures per run."""
     rows = tables.eval_outputs(spark, data_dir)
-    return rows.groupBy("run_name").agg(
+    counts = rows.groupBy("run_name").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(F.col("output").isNull(), 1)).alias("failed"),
         F.avg("latency_ms").alias("mean_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency_ms)").alias("p50_ms"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency_ms)").alias("p95_ms"),
     )
+    return with_percentiles(counts, rows, ["run_name"], "latency_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
 
 
 def llm_judge(
@@ -341,11 +334,15 @@ def llm_judge(
     data_dir: str,
     backend: ModelBackend = HashJudgeModel(),
     judge_names: Sequence[str] | None = None,
+    max_in_flight: int = 1,
 ) -> DataFrame:
-    """Model-graded verdicts for every prediction and configured judge."""
-    judges = E.load_judges(tables.judges(spark, data_dir), judge_names)
+    """Model-graded verdicts for every prediction and configured judge, stored before they are returned."""
+    judges = tables.judges(spark, data_dir)
+    if judge_names is not None:
+        judges = judges.where(F.col("name").isin(*judge_names))
     p = predictions_with_labels(spark, data_dir)
-    return E.model_verdicts(p, ["run_name", "record_id"], judges, backend)
+    verdicts = E.model_verdicts(p, ["run_name", "record_id"], judges, backend, max_in_flight=max_in_flight)
+    return sinks.write_parquet(verdicts, sinks.fresh_dir(spark, "verdicts"))
 
 
 def topics_relevance_model_judge(
@@ -386,7 +383,8 @@ def evaluate_prompt_aliases(
     )
     requests = records.select("record_id", "expected_sentiment", "expected_topics", F.inline(per_version))
     answered = ai_query(requests, "prompt", backend, response="output", error="error").drop("prompt")
-    target = output_dir or sinks.fresh_dir(spark, "evaluation")
+    # A run has a folder of its own below output_dir, so that the job can run on a schedule.
+    target = sinks.run_dir(spark, "evaluation", output_dir)
     predictions = sinks.write_parquet(answered, f"{target}/predictions")
     verdicts = E.rule_verdicts(predictions, ["run_name", "record_id", "prompt_version", "output"])
     verdicts = verdicts.select("run_name", "record_id", "prompt_version", "judge", F.col("output").alias("prediction"), "verdict")
@@ -435,13 +433,7 @@ def promote_prompt_version(
         and row["min_scored"] >= min_scored
     )
     if promote and cand_version is not None:
-        log = tables.alias_log(spark, data_dir)
-        next_seq = log.agg(F.max("seq")).collect()[0][0] or 0
-        target = alias_log_dir or sinks.fresh_dir(spark, "alias-log")
-        new_row = spark.createDataFrame(
-            [(int(next_seq) + 1, name, "production", int(cand_version))], "seq long, name string, alias string, version int"
-        ).withColumn("set_at", F.current_timestamp())
-        sinks.append_parquet(new_row, target)
+        P.set_alias(tables.alias_log(spark, data_dir), alias_log_dir or sinks.fresh_dir(spark, "alias-log"), name, "production", int(cand_version))
     return spark.createDataFrame(
         [
             (

@@ -12,18 +12,20 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import jsoncols as J
 from reviewlens.functions.text import estimated_tokens
+from reviewlens.functions.timecols import millis_between
 from reviewlens.operators import prompts as P
 from reviewlens.operators.backends import HashInsightModel, ModelBackend, RequestOptions
 from reviewlens.operators.inference import ai_query
 from reviewlens.operators.insights import parse_strict
 from reviewlens.plans.prompting import DEFAULT_PROMPT, chat_request, current_reviews
-from reviewlens.sources import sinks, tables
+from reviewlens.sources import schemas, sinks, tables
 
 PRODUCTION = "production"
 REVIEW_COLUMNS = ("review_id", "franchiseID", "review_date", "review")
@@ -38,6 +40,7 @@ def answer_reviews(
     options: RequestOptions = RequestOptions(),
     usage: bool = False,
     keep_prompt: bool = False,
+    max_in_flight: int = 1,
 ) -> DataFrame:
     """Render ``template`` for each review and add the raw model answer as ``insight``."""
     rows = reviews.select(
@@ -45,21 +48,30 @@ def answer_reviews(
         F.lit(version).cast("int").alias("prompt_version"),
         P.render_review(template, F.col("review")).alias("prompt"),
     )
-    answered = ai_query(rows, "prompt", backend, options=options, response="insight", error="error", usage=usage)
+    answered = ai_query(rows, "prompt", backend, options=options, response="insight", error="error", usage=usage, max_in_flight=max_in_flight)
     return answered if keep_prompt else answered.drop("prompt")
 
 
+def _stored(answers: DataFrame) -> DataFrame:
+    """Model answers, paid for once and read from storage from then on."""
+    return sinks.write_parquet(answers, sinks.fresh_dir(answers.sparkSession, "answers"))
+
+
 def ai_query_job(
     spark: SparkSession,
     data_dir: str,
     backend: ModelBackend = HashInsightModel(),
     name: str = DEFAULT_PROMPT,
     version: int = 1,
+    max_in_flight: int = 1,
 ) -> DataFrame:
-    """Raw model answer per current review for one prompt version (one call per non-NULL prompt)."""
+    """Raw model answer per current review for one prompt version (one call per non-NULL prompt).
+
+    Answers are stored before they are returned, so using them again costs no call.
+    """
     ref = P.resolve_version(tables.prompt_log(spark, data_dir), name, version)
-    answered = answer_reviews(current_reviews(spark, data_dir), ref.template, version, backend)
-    return answered.select("review_id", F.col("insight").alias("response"), "error")
+    answered = answer_reviews(current_reviews(spark, data_dir), ref.template, version, backend, max_in_flight=max_in_flight)
+    return _stored(answered.select("review_id", F.col("insight").alias("response"), "error"))
 
 
 def extract_insights_table(
@@ -69,20 +81,20 @@ def extract_insights_table(
     name: str = DEFAULT_PROMPT,
     version: int = 1,
     output_dir: str | None = None,
+    max_in_flight: int = 1,
 ) -> DataFrame:
-    """Extract insights from every current review, store the raw answers, then parse them.
+    """Extract insights from every current review, store the raw answers, then parse and store them.
 
-    The raw table (with ``error``) is written to ``output_dir`` (default: a
-    fresh folder under the shared checkpoint folder) before any parsing, and
-    the returned DataFrame reads it back.
+    Each run takes a new folder below ``output_dir`` (default: the shared
+    checkpoint folder), with the raw answers and their errors in ``raw`` and
+    the insights table in ``insights``, which the returned DataFrame reads.
     """
     ref = P.resolve_version(tables.prompt_log(spark, data_dir), name, version)
-    raw = answer_reviews(current_reviews(spark, data_dir), ref.template, version, backend)
-    stored = sinks.write_parquet(raw, output_dir or sinks.fresh_dir(spark, "insights"))
-    parsed = parse_strict(stored, "insight", object_required=True)
-    return parsed.select(
-        *REVIEW_COLUMNS, "prompt_version", "insight", "sentiment", "topics", "has_feedback", "summary", "parse_error"
-    )
+    raw = answer_reviews(current_reviews(spark, data_dir), ref.template, version, backend, max_in_flight=max_in_flight)
+    target = sinks.run_dir(spark, "insights", output_dir)
+    parsed = parse_strict(sinks.write_parquet(raw, f"{target}/raw"), "insight", object_required=True)
+    columns = (*REVIEW_COLUMNS, "prompt_version", "insight", "sentiment", "topics", "has_feedback", "summary", "parse_error")
+    return sinks.write_parquet(parsed.select(*columns), f"{target}/insights")
 
 
 def batch_insights_refresh(
@@ -124,21 +136,20 @@ def cached_inference_by_prompt(
 ) -> DataFrame:
     """Extract insights paying once per distinct prompt; identical reviews share one call.
 
-    Prompts are grouped byte for byte (partial aggregation collapses a flood
-    of identical texts before the shuffle), answered and parsed once each,
-    and joined back to the reviews. The join is null-safe so NULL reviews
-    keep their row, and adaptive execution splits a hot prompt's partition.
+    Prompts are grouped by their hash (partial aggregation collapses a flood
+    of identical texts before the shuffle), answered once each and stored.
+    Answers are joined back to the reviews by that hash; adaptive execution
+    splits the partition of a text with very many copies.
     """
     ref = P.resolve_version(tables.prompt_log(spark, data_dir), name, version)
     rows = current_reviews(spark, data_dir).select(
         "review_id", P.render_review(ref.template, F.col("review")).alias("prompt")
     )
-    distinct = rows.groupBy("prompt").agg(F.count(F.lit(1)).alias("shared_by"))
-    answered = ai_query(distinct, "prompt", backend, response="insight", error="error")
-    parsed = parse_strict(answered, "insight", object_required=True).select(
-        F.col("prompt").alias("p"), "insight", "parse_error", "shared_by"
-    )
-    joined = rows.join(parsed, rows["prompt"].eqNullSafe(parsed["p"]), "left")
+    key = F.coalesce(F.sha2("prompt", 256), F.lit(""))
+    distinct = rows.groupBy(key.alias("key")).agg(F.first("prompt").alias("prompt"), F.count("*").alias("shared_by"))
+    answered = _stored(ai_query(distinct, "prompt", backend, response="insight", error="error").drop("prompt"))
+    parsed = parse_strict(answered, "insight", object_required=True).select("key", "insight", "parse_error", "shared_by")
+    joined = rows.withColumn("key", key).join(parsed, "key")
     return joined.select("review_id", "prompt", "insight", "parse_error", "shared_by")
 
 
@@ -161,7 +172,7 @@ def extract_with_alias(
         ]
     )
     rows = reviews.select("review_id", F.inline(per_version))
-    answered = ai_query(rows, "prompt", backend, response="insight", error="error")
+    answered = _stored(ai_query(rows, "prompt", backend, response="insight", error="error").drop("prompt"))
     parsed = parse_strict(answered, "insight", object_required=True)
     alias_map = F.create_map(
         *[
@@ -183,10 +194,6 @@ def extract_with_alias(
     )
 
 
-def _trace_id(review_id: F.Column, version: F.Column, run_id: str) -> F.Column:
-    return F.sha2(F.concat_ws(":", F.lit("trace"), F.lit(run_id), review_id.cast("string"), version.cast("string")), 256)
-
-
 def trace_spans(
     spark: SparkSession,
     data_dir: str,
@@ -201,47 +208,61 @@ def trace_spans(
     The root span (``CHAIN``) holds the review as ``{"review": ...}`` so a
     request can be paired across prompt versions; the child (``LLM``) holds
     the chat request with the rendered prompt, token estimates and latency.
+    Spans are appended to ``trace_dir`` in the layout of the trace table; those
+    of this run are returned.
     """
     options = RequestOptions()
     run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     ref = P.resolve_version(tables.prompt_log(spark, data_dir), name, version)
     reviews = current_reviews(spark, data_dir).where(F.col("review").isNotNull())
     answered = answer_reviews(reviews, ref.template, version, backend, options=options, usage=True, keep_prompt=True)
-    trace = _trace_id(F.col("review_id"), F.col("prompt_version"), run)
-    root_id = F.substring(F.sha2(F.concat(trace, F.lit(":root")), 256), 1, 16)
-    child_id = F.substring(F.sha2(F.concat(trace, F.lit(":llm")), 256), 1, 16)
-    spans = answered.select(
+    trace = F.concat(F.lit(f"{run}-"), F.substring(F.sha2(F.concat_ws(":", "review_id", "prompt_version"), 256), 1, 32))
+    root_id, call_id = (F.substring(F.sha2(F.concat(trace, F.lit(part)), 256), 1, 16) for part in (":root", ":call"))
+    started = F.current_timestamp()
+    ended = F.timestamp_micros(F.unix_micros(started) + F.round(F.col("latency_ms") * 1000).cast("long"))
+    shared = {
+        "trace_id": trace,
+        "start_time": started,
+        "end_time": ended,
+        "status": F.when(F.col("error").isNull(), "OK").otherwise("ERROR"),
+        "prompt_version": F.col("prompt_version"),
+        "review_id": F.col("review_id"),
+        "outputs": F.col("insight"),
+    }
+    root = shared | {
+        "span_id": root_id,
+        "name": F.lit("extract_insight"),
+        "span_type": F.lit("CHAIN"),
+        "inputs": J.compact_json(F.struct(F.col("review").alias("review"))),
+    }
+    call = shared | {
+        "span_id": call_id,
+        "parent_id": root_id,
+        "name": F.lit("model_call"),
+        "span_type": F.lit("LLM"),
+        "model": F.lit(options.model),
+        "inputs": chat_request(F.col("prompt"), options),
+        "prompt_tokens": F.col("prompt_tokens"),
+        "completion_tokens": F.col("completion_tokens"),
+    }
+    columns = schemas.TRACE_SPANS.fields
+    both = [F.struct(*(span.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in columns)) for span in (root, call)]
+    target = trace_dir or sinks.fresh_dir(spark, "traces")
+    sinks.append_parquet(answered.select(F.inline(F.array(*both))), target)
+    written = spark.read.schema(schemas.TRACE_SPANS).parquet(target).where(F.startswith("trace_id", F.lit(f"{run}-")))
+    latency = F.when(F.col("span_type") == "LLM", millis_between(F.col("start_time"), F.col("end_time")))
+    return written.select(
         "review_id",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit("CHAIN").alias("span_type"),
-                    trace.alias("trace_id"),
-                    root_id.alias("span_id"),
-                    F.lit(None).cast("string").alias("parent_id"),
-                    J.compact_json(F.struct(F.col("review").alias("review"))).alias("inputs"),
-                    F.col("insight").alias("outputs"),
-                    F.lit(None).cast("long").alias("prompt_tokens"),
-                    F.lit(None).cast("long").alias("completion_tokens"),
-                    F.lit(None).cast("double").alias("latency_ms"),
-                ),
-                F.struct(
-                    F.lit("LLM").alias("span_type"),
-                    trace.alias("trace_id"),
-                    child_id.alias("span_id"),
-                    root_id.alias("parent_id"),
-                    chat_request(F.col("prompt"), options).alias("inputs"),
-                    F.col("insight").alias("outputs"),
-                    F.col("prompt_tokens"),
-                    F.col("completion_tokens"),
-                    F.col("latency_ms"),
-                ),
-            )
-        ),
+        "span_type",
+        "trace_id",
+        "span_id",
+        "parent_id",
+        "inputs",
+        "outputs",
+        "prompt_tokens",
+        "completion_tokens",
+        latency.cast("double").alias("latency_ms"),
     )
-    target = trace_dir or sinks.fresh_dir(spark, "traces")
-    sinks.append_parquet(spans, target)
-    return spark.read.schema(spans.schema).parquet(target)
 
 
 def pending_reviews(reviews: DataFrame, insight_log: DataFrame, version: int) -> DataFrame:
@@ -253,6 +274,23 @@ def pending_reviews(reviews: DataFrame, insight_log: DataFrame, version: int) ->
     return todo.join(done, todo["review_id"] == done["done_id"], "left_anti")
 
 
+def _log_rows(answered: DataFrame, name: str, attempt: int, run_at: dt.datetime) -> DataFrame:
+    """Answers in the layout of the inference log."""
+    return answered.select(
+        *REVIEW_COLUMNS,
+        F.lit(name).alias("prompt_name"),
+        "prompt_version",
+        F.lit(RequestOptions().model).alias("model"),
+        F.lit(attempt).cast("int").alias("attempt"),
+        "insight",
+        "error",
+        "prompt_tokens",
+        "completion_tokens",
+        "latency_ms",
+        F.lit(run_at).cast("timestamp").alias("processed_at"),
+    )
+
+
 def daily_incremental_insights(
     spark: SparkSession,
     data_dir: str,
@@ -279,19 +317,7 @@ def daily_incremental_insights(
     pending = pending_reviews(current_reviews(spark, data_dir), log, ref.version)
     answered = answer_reviews(pending, ref.template, ref.version, backend, usage=True)
     run_at = dt.datetime.now(dt.timezone.utc)
-    out = answered.select(
-        *REVIEW_COLUMNS,
-        F.lit(name).alias("prompt_name"),
-        "prompt_version",
-        F.lit(RequestOptions().model).alias("model"),
-        F.lit(1).cast("int").alias("attempt"),
-        "insight",
-        "error",
-        "prompt_tokens",
-        "completion_tokens",
-        "latency_ms",
-        F.lit(run_at).cast("timestamp").alias("processed_at"),
-    )
+    out = _log_rows(answered, name, 1, run_at)
     sinks.append_parquet(out, target)
     written = spark.read.schema(out.schema).parquet(target).where(F.col("processed_at") == F.lit(run_at).cast("timestamp"))
     return written.select(*REVIEW_COLUMNS, "prompt_version", "attempt", "insight", "error", "processed_at")
@@ -317,54 +343,36 @@ def retry_failed_requests(
     """Re-run inference for (review, version) pairs whose every attempt failed.
 
     Prompts over the context budget are not retried (``context_length_exceeded``,
-    no call). The others get up to ``max_rounds`` rounds; a round ends a
-    pair's retries once it returns a non-empty answer. Each round's answers
-    are appended to ``log_dir`` before the next round is planned from them.
+    no call). The others get up to ``max_rounds`` rounds; a pair's retries
+    end with a non-empty answer or an error that retrying cannot fix. Each
+    round's answers are appended to ``log_dir`` in the layout of the inference
+    log.
     """
     log = tables.insight_log(spark, data_dir)
     versions = P.prompt_versions(tables.prompt_log(spark, data_dir)).where(F.col("name") == name)
     templates = {int(r["version"]): r["template"] for r in versions.select("version", "template").collect()}
     key = ["review_id", "prompt_version"]
     failed = log.groupBy(*key).agg(
-        F.max(F.struct("processed_at", "attempt", "review")).alias("last"),
+        F.max(F.struct("processed_at", "attempt", "review", "franchiseID", "review_date")).alias("last"),
         F.count(F.when(F.col("error").isNull(), 1)).alias("ok"),
     )
-    pairs = failed.where(F.col("ok") == 0).select(*key, F.col("last.review").alias("review"))
-    prompt = _versions_case(templates, F.col("review"), F.col("prompt_version"))
-    pairs = pairs.select(*key, prompt.alias("prompt"))
-    pairs = pairs.withColumn("too_long", F.coalesce(estimated_tokens(F.col("prompt")) > F.lit(context_limit), F.lit(False)))
-    target = log_dir or sinks.fresh_dir(spark, "retries")
-    pairs = sinks.write_parquet(pairs, f"{target}/pairs")
-    rounds_dir = f"{target}/rounds"
-    attempt_schema = None
+    pairs = failed.where(F.col("ok") == 0).select(*key, "last.review", "last.franchiseID", "last.review_date")
+    pairs = pairs.withColumn("prompt", _versions_case(templates, F.col("review"), F.col("prompt_version")))
+    too_long = F.coalesce(estimated_tokens(F.col("prompt")) > F.lit(context_limit), F.lit(False))
+    target = sinks.fresh_dir(spark, "retries")
+    pairs = sinks.write_parquet(pairs.withColumn("too_long", too_long), f"{target}/pairs")
+    todo, rounds = pairs.where(~F.col("too_long") & F.col("prompt").isNotNull()), []
     for round_no in range(1, max_rounds + 1):
-        todo = pairs.where(~F.col("too_long") & F.col("prompt").isNotNull())
-        if attempt_schema is not None:
-            answered_so_far = (
-                spark.read.schema(attempt_schema)
-                .parquet(rounds_dir)
-                .where(F.col("insight").isNotNull() & (F.length("insight") > 0))
-                .select(*key)
-            )
-            todo = todo.join(answered_so_far, key, "left_anti")
-        attempt = ai_query(todo.select(*key, "prompt"), "prompt", backend, response="insight", error="error", max_attempts=1)
-        attempt = attempt.select(*key, F.lit(round_no).cast("int").alias("round"), "insight", "error")
-        sinks.append_parquet(attempt, rounds_dir)
-        attempt_schema = attempt.schema
-        left = (
-            spark.read.schema(attempt_schema)
-            .parquet(rounds_dir)
-            .where(F.col("round") == round_no)
-            .where(F.col("insight").isNull() | (F.length("insight") == 0))
-            .limit(1)
-            .count()
-        )
-        if left == 0:
+        answered = ai_query(todo, "prompt", backend, response="insight", error="error", usage=True, max_attempts=1)
+        answered = sinks.write_parquet(answered, f"{target}/round-{round_no}")
+        sinks.append_parquet(_log_rows(answered, name, round_no, dt.datetime.now(dt.timezone.utc)), log_dir or f"{target}/log")
+        rounds.append(answered.select(*key, F.lit(round_no).alias("round"), "insight", "error"))
+        empty = F.coalesce(F.length("insight") == 0, F.lit(True))
+        todo = answered.where(empty & F.coalesce("retryable", F.lit(True))).select(*pairs.columns)
+        if todo.isEmpty():
             break
-    results = spark.read.schema(attempt_schema).parquet(rounds_dir)
-    final = results.groupBy(*key).agg(F.max(F.struct("round", "insight", "error")).alias("r"))
-    out = pairs.join(final, key, "left")
-    return out.select(
+    final = reduce(DataFrame.union, rounds).groupBy(*key).agg(F.max(F.struct("round", "insight", "error")).alias("r"))
+    return pairs.join(final, key, "left").select(
         *key,
         F.when(F.col("too_long"), F.lit(0)).otherwise(F.col("r.round")).cast("int").alias("rounds"),
         F.when(~F.col("too_long"), F.col("r.insight")).alias("insight"),
@@ -405,7 +413,7 @@ def pending_cost_estimate(
         .select("review_id", "prompt_version")
     )
     pending = exploded.join(done, ["review_id", "prompt_version"], "left_anti")
-    costed = pending.join(F.broadcast(spec), "prompt_version").select(
+    costed = pending.join(spec, "prompt_version").select(
         "prompt_version", F.ceil((F.col("fixed_chars") + F.col("review_chars")) / F.lit(4)).cast("long").alias("tokens")
     )
     per_version = costed.groupBy("prompt_version").agg(

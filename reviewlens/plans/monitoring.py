@@ -16,7 +16,7 @@ from reviewlens.operators import monitoring as M
 from reviewlens.operators.current import current_insights
 from reviewlens.operators.insights import is_valid_object, parse_lenient, parse_strict, with_reason
 from reviewlens.operators.logs import distinct_rows, with_day
-from reviewlens.sources import sinks, tables
+from reviewlens.sources import tables
 
 DEFAULT_PROMPT = "bakery.review_insights"
 
@@ -198,9 +198,8 @@ def insights_as_served(
 ) -> DataFrame:
     """For each current insight, the production version at the time it was produced.
 
-    The alias history becomes validity intervals (a tiny table, broadcast
-    after a size check), and each insight finds its interval with a range
-    condition: one match per row, no row multiplication.
+    The alias history becomes validity intervals, listed by day; each insight
+    finds the one interval of its day that holds its time.
     """
     aliases = tables.alias_log(spark, data_dir).where((F.col("name") == name) & (F.col("alias") == alias))
     points = aliases.groupBy("set_at").agg(F.max(F.struct("seq", "version")).alias("m"))
@@ -210,10 +209,14 @@ def insights_as_served(
         F.lead("set_at").over(Window.orderBy("set_at")).alias("valid_to"),
         F.max("m").over(upto)["version"].alias("production_version"),
     )
-    intervals = sinks.broadcast_if_small(intervals)
     current = current_answers(spark, data_dir, columns=()).select("review_id", "prompt_version", "processed_at")
-    hit = (F.col("processed_at") >= F.col("valid_from")) & (
-        F.col("valid_to").isNull() | (F.col("processed_at") < F.col("valid_to"))
+    # One row per day that an interval touches makes the range join an equi-join.
+    last = F.coalesce("valid_to", F.greatest("valid_from", current.select(F.max("processed_at")).scalar()))
+    intervals = intervals.withColumn("day", F.explode(F.sequence(F.to_date("valid_from"), F.to_date(last))))
+    hit = (
+        (F.to_date("processed_at") == F.col("day"))
+        & (F.col("processed_at") >= F.col("valid_from"))
+        & (F.col("valid_to").isNull() | (F.col("processed_at") < F.col("valid_to")))
     )
     served = current.join(intervals, hit, "left")
     return served.select(

@@ -56,7 +56,7 @@ def validate_deliveries(reviews: DataFrame) -> DataFrame:
 def review_ingest_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate deliveries: usable rows go to the clean table, the rest to quarantine with a reason."""
     checked = sinks.materialize(validate_deliveries(tables.reviews(spark, data_dir)))
-    target = output_dir or sinks.fresh_dir(spark, "review-ingest")
+    target = sinks.run_dir(spark, "review-ingest", output_dir)
     checked.where(F.col("status") == "ok").write.parquet(f"{target}/clean")
     checked.where(F.col("status") != "ok").write.parquet(f"{target}/quarantine")
     return checked
@@ -103,11 +103,12 @@ def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select("day", "on_time", "late", total.alias("total"), (F.col("late") / total).alias("late_share"))
 
 
-def approx_distinct_texts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct review texts per franchise and month (case and spacing ignored).
+def approx_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct review texts per franchise and month (case and spacing ignored).
 
-    HyperLogLog++ sketches merge map-side, so a flood of copies in one
-    franchise costs a fixed-size sketch, not a set of texts.
+    Texts are told apart by a 64-bit hash. Copies collapse before the shuffle,
+    and counting their hashes is exact also for small groups, where a sketch
+    that misses one text is off by more than a few percent.
     """
     latest = latest_reviews(tables.reviews(spark, data_dir)).where(F.col("review").isNotNull())
     keyed = latest.select(
@@ -115,9 +116,8 @@ def approx_distinct_texts(spark: SparkSession, data_dir: str, rsd: float = 0.01)
         utc_month(F.col("review_date")).alias("month"),
         text_key(F.col("review"), drop_zero_width=False).alias("k"),
     )
-    return keyed.groupBy("franchiseID", "month").agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.approx_count_distinct("k", rsd).alias("distinct_texts")
-    )
+    texts = keyed.groupBy("franchiseID", "month", F.xxhash64("k")).agg(F.count("*").alias("n"))
+    return texts.groupBy("franchiseID", "month").agg(F.sum("n").alias("n_reviews"), F.count("*").alias("distinct_texts"))
 
 
 def near_duplicate_review_clusters(spark: SparkSession, data_dir: str, min_prefix: int = 40) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import jsoncols as J
 from reviewlens.functions.timecols import millis_between
+from reviewlens.operators.monitoring import with_percentiles
 from reviewlens.sources import tables
 
 
@@ -18,14 +19,14 @@ def trace_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropDuplicates(["trace_id", "span_id"])
         .withColumn("ms", millis_between(F.col("start_time"), F.col("end_time")))
     )
-    return spans.groupBy("model", "prompt_version", "run_name").agg(
+    groups = ["model", "prompt_version", "run_name"]
+    usage = spans.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(F.col("status") == "ERROR", 1)).alias("errors"),
         F.sum("prompt_tokens").alias("prompt_tokens"),
         F.sum("completion_tokens").alias("completion_tokens"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ms)").alias("p50_ms"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY ms)").alias("p95_ms"),
     )
+    return with_percentiles(usage, spans, groups, "ms", {"p50_ms": 0.5, "p95_ms": 0.95})
 
 
 def trace_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

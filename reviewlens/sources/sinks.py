@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class NoSharedFolder(RuntimeError):
@@ -36,6 +35,11 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/reviewlens/{label}-{uuid.uuid4().hex}"
 
 
+def run_dir(spark: SparkSession, label: str, parent: str | None) -> str:
+    """A new location for one run's outputs, below ``parent`` if it is given."""
+    return f"{parent.rstrip('/')}/run-{uuid.uuid4().hex}" if parent else fresh_dir(spark, label)
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """``CREATE DATABASE IF NOT EXISTS``; a new database gets its own fresh location.
 
@@ -51,10 +55,12 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 def replace_table(df: DataFrame, table: str) -> DataFrame:
     """Replace a catalog table with ``df`` and read it back.
 
-    The write is an overwrite, which is not atomic on plain Parquet; readers
-    that need isolation should read a fresh location per run.
+    ``df`` is computed and stored first, so that a failure in it leaves the
+    old table as it was. The overwrite itself is not atomic on plain Parquet;
+    readers that need isolation should read a fresh location per run.
     """
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    stored = write_parquet(df, fresh_dir(df.sparkSession, "table"))
+    stored.write.mode("overwrite").format("parquet").saveAsTable(table)
     return df.sparkSession.table(table)
 
 
@@ -76,13 +82,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast hint for ``df`` only after counting it below ``max_rows``.
-
-    Beyond the bound the DataFrame is returned unchanged and Spark plans a
-    shuffle join (with adaptive skew handling) instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -2,7 +2,7 @@
 
 Tables are Parquet datasets named ``<name>.parquet`` under a data folder (a
 single file or a directory of part files). Readers declare the schema: the
-file footer is checked first, so a file whose columns or types differ from
+footer of every file is checked first, so a file whose columns or types differ from
 the declaration raises instead of yielding NULL columns, and the scan is then
 planned with the declared schema so Catalyst can prune columns and push
 filters into the Parquet reader.
@@ -10,12 +10,18 @@ filters into the Parquet reader.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reviewlens.sources import schemas
 
 
+#: Files whose footers are read at the same time.
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
 
@@ -50,8 +56,14 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
 
 
 def read_parquet_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``, failing on a column mismatch."""
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    """Read Parquet at ``path`` with ``schema``, failing if any file's columns differ."""
+    found = spark.read.parquet(path)
+    check_schema(found.schema, schema, path)
+    files = found.inputFiles()
+    if len(files) > 1:  # the schema above is that of one file
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            for file, columns in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files), strict=True):
+                check_schema(columns, schema, file)
     return spark.read.schema(schema).parquet(path)
 
 
