@@ -165,12 +165,26 @@ class ClassModel:
         return float(np.log10(self.tokens + SMOOTHING * (self.words + 1)))
 
 
+def _least_common(counts: DataFrame) -> int:
+    """The smallest count that at most COMMON words reach, from a table of the words by order of magnitude."""
+    level = F.floor(F.log2("n") * 8)
+    sizes = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("level")).collect()
+    least, words = 1 << 62, 0
+    for size in sizes:
+        words += size["words"]
+        if words > COMMON:
+            break
+        least = size["n"]
+    return least
+
+
 def fit(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     """The model of the column ``text``, and the counts of all words (``word``, ``n``)."""
     spark = texts.sparkSession
     counts = write_parquet(count_words(texts), fresh_dir(spark, "word-counts"))
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).select("word", "n").toArrow()
-    common_words, common_counts = common["word"].to_numpy(), common["n"].to_numpy()
+    common = counts.where(F.col("n") >= _least_common(counts)).select("word", "n").toArrow()
+    by_count = np.lexsort((common["word"].to_numpy(), -common["n"].to_numpy()))
+    common_words, common_counts = common["word"].to_numpy()[by_count], common["n"].to_numpy()[by_count]
     units = _Units(np.sort(common_words[common_words != END][:FREQUENT]))
     pairs = count_pairs(texts, units)
     member = exchange(pairs)
