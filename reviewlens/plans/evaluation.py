@@ -7,10 +7,13 @@ count every stored verdict row as it is, unless a job says otherwise.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.functions.labels import SENTIMENTS, TOPICS, clean_label, normalise_sentiment, normalise_topics
 from reviewlens.functions.text import text_key
@@ -448,3 +451,46 @@ def promote_prompt_version(
         ],
         "base_run string, candidate_run string, candidate_version int, n_better int, n_worse int, min_scored long, promote boolean",
     )
+
+
+def eval_run_significance(spark: SparkSession, data_dir: str, base: str = BASE_RUN, candidate: str = CANDIDATE_RUN) -> DataFrame:
+    """Per judge, a paired sign test of the candidate run against the base run.
+
+    ``p_improved`` is the probability of at least so many improvements if
+    either run were equally likely to be better on each record that changed.
+    """
+    verdicts = tables.judge_verdicts(spark, data_dir).select(*VERDICT_COLUMNS).where(F.col("run_name").isin(base, candidate))
+    latest = latest_verdicts(verdicts)
+
+    def passes(run: str) -> F.Column:
+        return F.max(F.when(F.col("run_name") == run, F.col("verdict") == E.PASS))
+
+    pairs = latest.groupBy("judge", "record_id").agg(passes(base).alias("b"), passes(candidate).alias("c"))
+    counts = pairs.groupBy("judge").agg(
+        F.count(F.col("b") == F.col("c")).alias("n_pairs"),
+        F.count_if(~F.col("b") & F.col("c")).alias("improved"),
+        F.count_if(F.col("b") & ~F.col("c")).alias("regressed"),
+    )
+    return counts.select(
+        "*",
+        _at_least(F.col("improved"), F.col("regressed")).alias("p_improved"),
+        _at_least(F.col("regressed"), F.col("improved")).alias("p_regressed"),
+    )
+
+
+@F.arrow_udf(T.DoubleType())
+def _at_least(heads: pa.Array, tails: pa.Array) -> pa.Array:
+    """Probability of at least ``heads`` heads in ``heads + tails`` tosses of a fair coin."""
+
+    def tail(k: int, n: int) -> float:
+        if 2 * k <= n:  # by symmetry, summing the smaller side
+            return 1.0 if k == 0 else 1.0 - tail(n - k + 1, n)
+        term = math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) - n * math.log(2))
+        total = 0.0
+        while term > total * 1e-18 and k <= n:
+            total += term
+            term *= (n - k) / (k + 1)
+            k += 1
+        return min(1.0, total)
+
+    return pa.array([tail(h, h + t) for h, t in zip(heads.to_pylist(), tails.to_pylist(), strict=True)], pa.float64())

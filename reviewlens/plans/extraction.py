@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import jsoncols as J
@@ -22,8 +22,9 @@ from reviewlens.functions.text import estimated_tokens
 from reviewlens.functions.timecols import millis_between
 from reviewlens.operators import prompts as P
 from reviewlens.operators.backends import HashInsightModel, ModelBackend, RequestOptions
-from reviewlens.operators.inference import ai_query
-from reviewlens.operators.insights import parse_strict
+from reviewlens.operators.inference import ai_query, register_ai_query
+from reviewlens.operators.insights import parse_lenient, parse_strict
+from reviewlens.operators.monitoring import tenths_half_up
 from reviewlens.plans.prompting import DEFAULT_PROMPT, chat_request, current_reviews
 from reviewlens.sources import schemas, sinks, tables
 
@@ -127,6 +128,40 @@ def batch_insights_refresh(
     return stored.select(*REVIEW_COLUMNS, "prompt_version", "insight")
 
 
+def sql_insights_report(
+    spark: SparkSession,
+    data_dir: str,
+    backend: ModelBackend = HashInsightModel(),
+    name: str = DEFAULT_PROMPT,
+    alias: str = PRODUCTION,
+    model: str = RequestOptions().model,
+    database: str = "bakery",
+    table: str = "sql_review_insights",
+) -> DataFrame:
+    """Fill the insights table by a SQL statement that calls the model, then report from that table.
+
+    One row per sentiment with its share in percent, and one per topic with
+    its mentions. The report makes no call and reads no other table.
+    """
+    ref = P.resolve_alias(tables.alias_log(spark, data_dir), tables.prompt_log(spark, data_dir), name, alias)
+    prefix, suffix = P.split_single_placeholder(ref.template)
+    register_ai_query(spark, backend)
+    prompts = current_reviews(spark, data_dir).select(*REVIEW_COLUMNS, P.concat_prompt(prefix, F.col("review"), suffix).alias("prompt"))
+    answered = spark.sql(
+        """SELECT review_id, franchiseID, review_date, review, :version AS prompt_version, ai_query(:model, prompt) AS insight
+           FROM {prompts}""",
+        args={"version": ref.version, "model": model},
+        prompts=prompts,
+    )
+    sinks.ensure_database(spark, database)
+    insights = parse_lenient(sinks.replace_table(answered, f"`{database}`.`{table}`"), "insight")
+    counts = insights.groupBy("sentiment").agg(F.count("*").alias("cnt"))
+    total = F.sum("cnt").over(Window.partitionBy())
+    sentiments = counts.select(F.lit("sentiment").alias("metric"), F.col("sentiment").alias("label"), "cnt", tenths_half_up(F.col("cnt"), total).alias("pct"))
+    topics = insights.select(F.explode("topics").alias("label")).groupBy("label").agg(F.count("*").alias("cnt"))
+    return sentiments.union(topics.select(F.lit("topic"), "label", "cnt", F.lit(None).cast("double")))
+
+
 def cached_inference_by_prompt(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import collapse_white_space
+from reviewlens.functions.labels import SENTIMENTS
+from reviewlens.functions.text import collapse_white_space, text_key
 from reviewlens.functions.timecols import utc_date, utc_month
 from reviewlens.operators import monitoring as M
 from reviewlens.operators.current import current_insights
@@ -293,3 +294,30 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
     agg = rows.groupBy("day", "model").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("day", "model", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
 
+
+def extraction_cost_by_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model calls and tokens per franchise and month, with the franchise's share of the month's tokens.
+
+    Every logged call counts, failed ones included; a row appended twice counts once.
+    """
+    calls = distinct_rows(tables.insight_log(spark, data_dir))
+    costs = calls.groupBy("franchiseID", utc_month(F.col("processed_at")).alias("month")).agg(
+        F.count("*").alias("calls"), F.sum("prompt_tokens").alias("prompt_tokens"), F.sum("completion_tokens").alias("completion_tokens")
+    )
+    tokens = F.coalesce("prompt_tokens", F.lit(0)) + F.coalesce("completion_tokens", F.lit(0))
+    return costs.withColumn("token_share", F.try_divide(tokens, F.sum(tokens).over(Window.partitionBy("month"))))
+
+
+def golden_label_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review texts that the model judged differently from run to run and that no golden record covers.
+
+    Texts are compared without regard to letter case, white space and Unicode composition.
+    """
+    answers = parse_strict(tables.insight_log(spark, data_dir), "insight", object_required=True).where(F.col("sentiment").isin(*SENTIMENTS))
+    texts = distinct_rows(answers.withColumn("text", text_key(F.col("review"), drop_zero_width=False)).drop("topics"))
+    counts = texts.where("text <> ''").groupBy("text").agg(
+        F.min("review_id").alias("review_id"), *[F.count_if(F.col("sentiment") == s).alias(s) for s in SENTIMENTS]
+    )
+    different = sum(((F.col(s) > 0).cast("int") for s in SENTIMENTS), F.lit(0))
+    known = tables.golden_set(spark, data_dir).select(text_key(F.col("review"), drop_zero_width=False).alias("text")).distinct()
+    return counts.where(different > 1).join(known, "text", "left_anti").select("text", "review_id", "positive", "negative", "neutral")

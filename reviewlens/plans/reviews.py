@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import is_blank, text_key
@@ -127,3 +127,23 @@ def near_duplicate_review_clusters(spark: SparkSession, data_dir: str, min_prefi
     )
     keyed = latest.select("new_id", text_key(F.col("review")).alias("text_key"))
     return near_duplicate_clusters(keyed, "new_id", "text_key", min_prefix)
+
+
+def review_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of Latin, Japanese and other reviews per franchise and month.
+
+    Characters that all scripts share, such as digits, punctuation and emoji, do not count.
+    """
+    latest = latest_reviews(tables.reviews(spark, data_dir)).where(F.col("review").isNotNull())
+
+    def letters(pattern: str) -> F.Column:
+        return F.regexp_count("review", F.lit(pattern))
+
+    latin, own = letters(r"\p{IsLatin}"), letters(r"[^\p{IsCommon}\p{IsInherited}]")
+    script = (
+        F.when(F.col("review").rlike(r"[\p{IsHiragana}\p{IsKatakana}\p{IsHan}]"), "japanese")
+        .when((latin > 0) & (2 * latin >= own), "latin")
+        .otherwise("other")
+    )
+    counts = latest.groupBy("franchiseID", utc_month(F.col("review_date")).alias("month"), script.alias("script")).agg(F.count("*").alias("cnt"))
+    return counts.withColumn("pct", 100 * F.col("cnt") / F.sum("cnt").over(Window.partitionBy("franchiseID", "month")))
