@@ -50,13 +50,14 @@ def _summaries(sorted_keys: DataFrame, min_prefix: int) -> list[tuple]:
     )
 
     def summarise(batches):
-        keys: list[str] = []
+        first = last = root = None
         for pdf in batches:
-            keys.extend(pdf[_KEY].tolist())
-        if not keys:
-            return
-        _, end_root = _scan(keys, min_prefix, None)
-        yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "first": [keys[0]], "last": [keys[-1]], "end_root": [end_root]})
+            keys = pdf[_KEY].tolist()
+            if keys:
+                _, root = _scan(keys, min_prefix, root)
+                first, last = keys[0] if first is None else first, keys[-1]
+        if first is not None:
+            yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "first": [first], "last": [last], "end_root": [root]})
 
     # One row per non-empty partition.
     return sorted(tuple(r) for r in sorted_keys.select(_KEY).mapInPandas(summarise, schema).collect())
@@ -73,10 +74,9 @@ def _incoming_roots(summaries: list[tuple]) -> dict[int, str]:
     return incoming
 
 
-def prefix_roots(keys: DataFrame, min_prefix: int = 40, partitions: int | None = None) -> DataFrame:
+def prefix_roots(keys: DataFrame, min_prefix: int = 40) -> DataFrame:
     """Root of every distinct key in ``keys`` (a one-column DataFrame named ``key``)."""
-    n = partitions or keys.sparkSession.sparkContext.defaultParallelism
-    ranged = sinks.materialize(keys.repartitionByRange(n, _KEY).sortWithinPartitions(_KEY))
+    ranged = sinks.materialize(keys.repartitionByRange(_KEY).sortWithinPartitions(_KEY))
     incoming = _incoming_roots(_summaries(ranged, min_prefix))
     schema = T.StructType([T.StructField(_KEY, T.StringType()), T.StructField(_ROOT, T.StringType())])
 

@@ -29,33 +29,33 @@ RULE_JUDGES = (SENTIMENT_JUDGE, SCHEMA_JUDGE, TOPICS_JUDGE)
 PASS, FAIL = "pass", "fail"
 
 
-def _strict(output: Column) -> tuple[Column, Column]:
-    parsed = J.strict_json(output)
+def _strict(output: Column, parsed: Column | None) -> tuple[Column, Column]:
+    parsed = J.strict_json(output) if parsed is None else parsed
     value = parsed["value"]
     return value, F.coalesce(parsed["valid"] & J.is_object(value), F.lit(False))
 
 
-def sentiment_verdict(output: Column, expected_sentiment: Column) -> Column:
+def sentiment_verdict(output: Column, expected_sentiment: Column, parsed: Column | None = None) -> Column:
     """pass when the predicted sentiment (trimmed, lower-cased) equals the normalised label.
 
     NULL when the call failed or the label is unusable; unparseable output fails.
     """
-    value, is_obj = _strict(output)
+    value, is_obj = _strict(output, parsed)
     predicted = F.lower(strip_white_space(F.when(is_obj, J.string_field(value, "$.sentiment"))))
     expected = normalise_sentiment(expected_sentiment)
     verdict = F.when(F.coalesce(predicted == expected, F.lit(False)), F.lit(PASS)).otherwise(F.lit(FAIL))
     return F.when(output.isNotNull() & expected.isNotNull(), verdict)
 
 
-def schema_verdict(output: Column) -> Column:
+def schema_verdict(output: Column, parsed: Column | None = None) -> Column:
     """pass when the output is a valid insight object with correctly typed fields."""
-    reason = J.insight_shape_reason(output, J.strict_json(output))
+    reason = J.insight_shape_reason(output, J.strict_json(output) if parsed is None else parsed)
     return F.when(output.isNotNull(), F.when(reason.isNull(), F.lit(PASS)).otherwise(F.lit(FAIL)))
 
 
-def topics_verdict(output: Column, expected_topics: Column) -> Column:
+def topics_verdict(output: Column, expected_topics: Column, parsed: Column | None = None) -> Column:
     """Rule form of topic relevance: overlap with the labels, and nothing outside the vocabulary."""
-    value, is_obj = _strict(output)
+    value, is_obj = _strict(output, parsed)
     predicted = F.when(is_obj, J.string_array_field(value, "$.topics"))
     expected = normalise_topics(expected_topics)
     in_vocab = F.forall(predicted, lambda t: F.array_contains(vocabulary(), t))
@@ -69,12 +69,17 @@ def rule_verdicts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``predictions`` has ``keys``, ``output``, ``expected_sentiment`` and
     ``expected_topics``; the result has ``keys``, ``judge`` and ``verdict``.
     """
-    verdicts = F.array(
-        F.struct(F.lit(SENTIMENT_JUDGE).alias("judge"), sentiment_verdict(F.col("output"), F.col("expected_sentiment")).alias("verdict")),
-        F.struct(F.lit(SCHEMA_JUDGE).alias("judge"), schema_verdict(F.col("output")).alias("verdict")),
-        F.struct(F.lit(TOPICS_JUDGE).alias("judge"), topics_verdict(F.col("output"), F.col("expected_topics")).alias("verdict")),
-    )
-    return predictions.select(*keys, F.inline(verdicts))
+    # The answer is parsed once for all judges.
+    rows = J.with_strict_json(predictions, "output", "__json")
+    parsed = F.struct(F.col("__json_valid").alias("valid"), F.col("__json").alias("value"))
+    output = F.col("output")
+    by_judge = {
+        SENTIMENT_JUDGE: sentiment_verdict(output, F.col("expected_sentiment"), parsed),
+        SCHEMA_JUDGE: schema_verdict(output, parsed),
+        TOPICS_JUDGE: topics_verdict(output, F.col("expected_topics"), parsed),
+    }
+    verdicts = F.array(*[F.struct(F.lit(judge).alias("judge"), verdict.alias("verdict")) for judge, verdict in by_judge.items()])
+    return rows.select(*keys, F.inline(verdicts))
 
 
 def judge_prompt_values(review: Column, output: Column, sentiment: Column, topics: Column) -> dict[str, Column]:

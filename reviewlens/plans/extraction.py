@@ -436,25 +436,18 @@ def pending_cost_estimate(
     spec = spark.createDataFrame(
         [(v, n) for v, n in sorted(fixed.items())], "prompt_version int, fixed_chars long"
     )
+    # Reviews are counted by length, so that versions multiply a short table and not the reviews.
     reviews = current_reviews(spark, data_dir).where(F.col("review").isNotNull())
-    exploded = reviews.select(
-        "review_id",
-        F.length("review").cast("long").alias("review_chars"),
-        F.explode(F.array(*[F.lit(v) for v in sorted(fixed)] or [F.lit(None).cast("int")])).alias("prompt_version"),
-    ).where(F.col("prompt_version").isNotNull())
-    done = (
-        tables.insight_log(spark, data_dir)
-        .where(F.col("error").isNull())
-        .select("review_id", "prompt_version")
-    )
-    pending = exploded.join(done, ["review_id", "prompt_version"], "left_anti")
-    costed = pending.join(spec, "prompt_version").select(
-        "prompt_version", F.ceil((F.col("fixed_chars") + F.col("review_chars")) / F.lit(4)).cast("long").alias("tokens")
-    )
-    per_version = costed.groupBy("prompt_version").agg(
-        F.count(F.lit(1)).alias("pending"),
-        F.sum("tokens").alias("est_prompt_tokens"),
-        F.count(F.when(F.col("tokens") > context_limit, 1)).alias("over_limit"),
+    reviews = reviews.select("review_id", F.length("review").cast("long").alias("chars"))
+    done = tables.insight_log(spark, data_dir).where(F.col("error").isNull()).select("review_id", "prompt_version").distinct()
+    answered = done.join(reviews, "review_id").groupBy("prompt_version", "chars").agg(F.count("*").alias("done"))
+    pending = reviews.groupBy("chars").agg(F.count("*").alias("all")).crossJoin(spec).join(answered, ["prompt_version", "chars"], "left")
+    n = F.col("all") - F.coalesce("done", F.lit(0))
+    tokens = F.ceil((F.col("fixed_chars") + F.col("chars")) / F.lit(4)).cast("long")
+    per_version = pending.groupBy("prompt_version").agg(
+        F.sum(n).alias("pending"),
+        F.sum(n * tokens).alias("est_prompt_tokens"),
+        F.sum(F.when(tokens > context_limit, n)).alias("over_limit"),
     )
     return spec.join(per_version, "prompt_version", "left").select(
         "prompt_version",

@@ -36,17 +36,20 @@ def trace_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct span keys, then one aggregation per trace; duplicate span rows
     are copies, so distinct counts over span ids ignore them.
     """
-    spans = tables.trace_spans(spark, data_dir)
-    parents = spans.select(F.col("trace_id").alias("p_trace"), F.col("span_id").alias("p_span")).distinct()
-    linked = spans.join(
-        parents, (spans["trace_id"] == parents["p_trace"]) & (spans["parent_id"] == parents["p_span"]), "left"
-    )
-    orphan = F.col("parent_id").isNotNull() & F.col("p_span").isNull()
     parsed = J.strict_json(F.col("inputs"))
     has_review = F.coalesce(
         parsed["valid"] & J.is_object(parsed["value"]) & F.try_variant_get(parsed["value"], "$.review", "variant").isNotNull(),
         F.lit(False),
     )
+    # Requests are reduced to a flag before anything is shuffled.
+    spans = tables.trace_spans(spark, data_dir).select(
+        "trace_id", "span_id", "parent_id", "span_type", "end_time", F.when(F.isnull("parent_id"), has_review).alias("has_review")
+    )
+    parents = spans.select(F.col("trace_id").alias("p_trace"), F.col("span_id").alias("p_span")).distinct()
+    linked = spans.join(
+        parents, (spans["trace_id"] == parents["p_trace"]) & (spans["parent_id"] == parents["p_span"]), "left"
+    )
+    orphan = F.col("parent_id").isNotNull() & F.col("p_span").isNull()
     root = F.col("parent_id").isNull()
     per_trace = linked.groupBy("trace_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -54,7 +57,7 @@ def trace_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct(F.when(root, F.col("span_id"))).alias("n_roots"),
         F.countDistinct(F.when(orphan, F.col("span_id"))).alias("orphans"),
         F.countDistinct(F.when(F.col("end_time").isNull(), F.col("span_id"))).alias("unfinished"),
-        F.max(F.when(root, F.struct((F.col("span_type") == "CHAIN").alias("chain"), has_review.alias("review")))).alias(
+        F.max(F.when(root, F.struct((F.col("span_type") == "CHAIN").alias("chain"), F.col("has_review").alias("review")))).alias(
             "root"
         ),
     )
