@@ -1,13 +1,12 @@
 """Upserts into current-state Parquet tables without a transactional format.
 
-A current table lives in a folder, partitioned by ``bucket = pmod(xxhash64(key), n)``.
-A merge reads only the buckets the batch touches (partition pruning), picks
-the winning row per key from old and new rows with the same rule the batch
-uses, checkpoints the result (cutting lineage so the overwrite never reads
-files it is replacing), and overwrites just those buckets with dynamic
-partition overwrite. The pick is a max over an order, so merging is
-idempotent and any split of a log into batches, applied in order, gives
-the same table.
+A merge appends the rows of its batch, so it writes in proportion to the batch
+and never rewrites the table. Readers pick the winning row per key from all
+that was appended. The pick is a max over an order: merging is idempotent, and
+any split of a log into batches gives the same table. ``compact_latest``, run
+on a schedule between merges, writes the winners as a new generation of the
+table, from which readers and merges go on; older generations are left for
+their owner to delete.
 """
 
 from __future__ import annotations
@@ -15,12 +14,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.operators.current import pick_per_key
-from reviewlens.sources import sinks
-
-BUCKET = "bucket"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -37,51 +33,39 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _touched(batch: DataFrame) -> list[int]:
-    # At most ``buckets`` small integers: which partitions of the target this batch can change.
-    return [r[0] for r in batch.select(BUCKET).distinct().collect()]
-
-
-def merge_latest(
-    spark: SparkSession,
-    target: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    *,
-    buckets: int = 64,
-) -> None:
-    """Upsert ``batch`` into the current table at ``target``: per key the greatest ``order`` wins."""
-    staged = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = _touched(staged)
-    if not touched:
-        return
-    rows = staged
-    if path_exists(spark, target):
-        existing = spark.read.schema(staged.schema).parquet(target).where(F.col(BUCKET).isin(touched))
-        rows = existing.unionByName(staged)
-    merged = sinks.materialize(pick_per_key(rows, list(keys) + [BUCKET], order))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target)
-
-
-def merge_distinct(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str], *, buckets: int = 64) -> None:
-    """Add the distinct rows of ``batch`` to the set stored at ``target`` (bucketed by ``keys``)."""
-    staged = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = _touched(staged)
-    if not touched:
-        return
-    rows = staged
-    if path_exists(spark, target):
-        existing = spark.read.schema(staged.schema).parquet(target).where(F.col(BUCKET).isin(touched))
-        rows = existing.unionByName(staged)
-    merged = sinks.materialize(rows.dropDuplicates())
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target)
-
-
-def read_current(spark: SparkSession, target: str, schema) -> DataFrame:
-    """The current table at ``target`` without its bucket column."""
-    return spark.read.parquet(target).select(*[F.col(f.name) for f in schema.fields])
+def _generation(spark: SparkSession, target: str) -> int:
+    """The newest generation that was written completely."""
+    n = 0
+    while path_exists(spark, f"{target}/generation-{n + 1}/_SUCCESS"):
+        n += 1
+    return n
+
+
+def _appended(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    path = f"{target}/generation-{_generation(spark, target)}"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def merge_latest(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
+    """Upsert ``batch`` into the table at ``target``: per key the greatest ``order`` wins."""
+    pick_per_key(batch, keys, order).write.mode("append").parquet(f"{target}/generation-{_generation(spark, target)}")
+
+
+def read_latest(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The current table at ``target``, empty before the first merge."""
+    return pick_per_key(_appended(spark, target, schema), keys, order)
+
+
+def compact_latest(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str], order: Sequence[Column | str]) -> None:
+    """Write the current rows as a new generation, so that reads need not pick among old rows again."""
+    current = read_latest(spark, target, schema, keys, order)
+    current.write.mode("overwrite").parquet(f"{target}/generation-{_generation(spark, target) + 1}")
+
+
+def merge_distinct(spark: SparkSession, target: str, batch: DataFrame) -> None:
+    """Add the distinct rows of ``batch`` to the set stored at ``target``."""
+    batch.distinct().write.mode("append").parquet(f"{target}/generation-{_generation(spark, target)}")
+
+
+def read_distinct(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    return _appended(spark, target, schema).distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.functions.text import is_blank, text_key
 from reviewlens.functions.timecols import utc_date, utc_midnight, utc_month
@@ -13,6 +14,7 @@ from reviewlens.operators.current import latest_reviews
 from reviewlens.sources import schemas, sinks, tables
 
 REVIEW_ORDER = ("ingested_at", "review")
+DELIVERIES = T.StructType([T.StructField("new_id", T.LongType()), T.StructField("delivery", T.LongType())])
 
 
 def review_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def reviews_current_merge(spark: SparkSession, data_dir: str, target: str | None
     """Upsert deliveries into the current reviews table; the latest delivery per id wins.
 
     ``deliveries`` counts the distinct delivery rows ever merged for an id,
-    kept in a companion set so re-sent copies are not counted twice.
+    whose hashes are kept in a companion set so re-sent copies are not counted twice.
     """
     where = target or sinks.fresh_dir(spark, "reviews-current")
     merge_reviews(spark, where, tables.reviews(spark, data_dir))
@@ -75,22 +77,24 @@ def reviews_current_merge(spark: SparkSession, data_dir: str, target: str | None
 
 def merge_reviews(spark: SparkSession, target: str, batch: DataFrame) -> None:
     """Merge one batch of deliveries into the current reviews table at ``target``."""
-    MG.merge_distinct(spark, f"{target}/deliveries", batch, ["new_id"])
+    delivered = batch.select("new_id", F.xxhash64(*schemas.REVIEWS.names).alias("delivery"))
+    MG.merge_distinct(spark, f"{target}/deliveries", delivered)
     MG.merge_latest(spark, f"{target}/current", batch, ["new_id"], list(REVIEW_ORDER))
 
 
 def read_current_reviews(spark: SparkSession, target: str, with_deliveries: bool = False) -> DataFrame:
-    current = MG.read_current(spark, f"{target}/current", schemas.REVIEWS)
+    current = MG.read_latest(spark, f"{target}/current", schemas.REVIEWS, ["new_id"], list(REVIEW_ORDER))
     if not with_deliveries:
         return current
-    deliveries = (
-        MG.read_current(spark, f"{target}/deliveries", schemas.REVIEWS)
-        .groupBy("new_id")
-        .agg(F.count(F.lit(1)).alias("deliveries"))
-    )
+    deliveries = MG.read_distinct(spark, f"{target}/deliveries", DELIVERIES).groupBy("new_id").agg(F.count("*").alias("deliveries"))
     return current.join(deliveries, "new_id", "left")
 
 
+def compact_current_reviews(spark: SparkSession, target: str) -> None:
+    """Schedule this between merges, so that readers have fewer old deliveries to pass over."""
+    MG.compact_latest(spark, f"{target}/current", schemas.REVIEWS, ["new_id"], list(REVIEW_ORDER))
+
+
 def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each day's review count changes when late deliveries arrive."""
     latest = latest_reviews(tables.reviews(spark, data_dir)).where(F.col("review_date").isNotNull())
