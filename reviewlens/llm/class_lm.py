@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.labelled import in_fold
+from reviewlens.llm.slices import slices
 from reviewlens.llm.wordhash import WordHasher
 from reviewlens.sources.sinks import fresh_dir, write_parquet
 from reviewlens.sources.tables import table_path
@@ -32,7 +33,6 @@ COMMON = 1 << 18
 SMOOTHING = 0.1
 #: Stands for the end of a text, before the first word too.
 END = 0
-_SLICE = 500
 
 
 def _tokens(hasher: WordHasher, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,13 +47,6 @@ def _tokens(hasher: WordHasher, texts: list[str]) -> tuple[np.ndarray, np.ndarra
     return words, groups, ends
 
 
-def _slices(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    for batch in batches:
-        for at in range(0, len(batch), _SLICE):
-            part = batch.slice(at, _SLICE)
-            yield part, part.column(column).to_pylist()
-
-
 @dataclass
 class _Units:
     """The unit of a word: 0 for END, then the frequent words, then the groups."""
@@ -73,8 +66,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(BEGINNING_BYTES, between_spaces=True)
-        for _, part in _slices(batches):
-            words, groups, _ = _tokens(hasher, part)
+        for part in slices(batches):
+            words, groups, _ = _tokens(hasher, part.column(0).to_pylist())
             found, first, n = np.unique(words, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(groups[first]), pa.array(n)], ["word", "unit_group", "n"])
 
@@ -89,8 +82,8 @@ def count_pairs(texts: DataFrame, units: _Units) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(BEGINNING_BYTES, between_spaces=True)
         counts = np.zeros(size * size, np.int32)
-        for _, part in _slices(batches):
-            words, groups, _ = _tokens(hasher, part)
+        for part in slices(batches):
+            words, groups, _ = _tokens(hasher, part.column(0).to_pylist())
             unit = units(words, groups)
             pairs, n = np.unique(np.concatenate([[0], unit[:-1]]) * size + unit, return_counts=True)
             counts[pairs] += n.astype(np.int32)
@@ -219,9 +212,8 @@ def score(docs: DataFrame, text: Column, model: ClassModel, counts: DataFrame) -
     @F.arrow_udf("n_tokens bigint, n_known bigint, words double, context double, rare array<struct<word: bigint, n: bigint>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher(BEGINNING_BYTES, between_spaces=True)
-        for batch in batches:
-            out = [one_slice(hasher, batch.slice(at, _SLICE).to_pylist()) for at in range(0, len(batch), _SLICE)]
-            yield pa.concat_arrays(out) if out else pa.array([], out_type)
+        for texts in slices(batches):
+            yield one_slice(hasher, texts.to_pylist())
 
     pair = pa.struct([("word", pa.int64()), ("n", pa.int64())])
     out_type = pa.struct(

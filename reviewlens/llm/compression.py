@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.labelled import in_fold, labelled_texts
+from reviewlens.llm.slices import slices
 from reviewlens.sources.tables import table_path
 
 #: Texts are compressed in blocks, so that the dictionary matters as much at the end of a long text.
@@ -113,7 +114,7 @@ def quality_score(text: Column, model: CompressionClassifier) -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in slices(batches):
             yield pa.array(model.score(texts.to_pylist()), pa.float64())
 
     return score(F.coalesce(text.cast("string"), F.lit("")))

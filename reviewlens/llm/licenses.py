@@ -128,7 +128,11 @@ def _detections(text: Column, words: Column, rules: list[dict]) -> Column:
             lambda r: F.transform(
                 _places(text, r["pattern"]),
                 lambda p: F.struct(
-                    p["start"].alias("start"), (-p["end"]).alias("before"), r["rank"].alias("rank"), r["label"].alias("label"), r["certainty"].alias("certainty")
+                    p["start"].alias("start"),
+                    (-p["end"]).alias("before"),
+                    r["rank"].alias("rank"),
+                    r["label"].alias("label"),
+                    r["certainty"].alias("certainty"),
                 ),
             ),
         )

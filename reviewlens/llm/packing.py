@@ -7,16 +7,21 @@ product; it prefers segments that use up what the sequence has most of.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from reviewlens.llm.tokens import token_ids
+from reviewlens.llm.slices import slices
+from reviewlens.llm.tokens import DEFAULT_FILE, END_ID, TextEncoder
 from reviewlens.sources.tables import table_path
 
 #: Segments that wait in a task for a place, at most; sequences are closed as more arrive.
@@ -67,7 +72,7 @@ class Packer:
         self._segments: list[_Segment] = []
         self._demands = np.zeros((0, 3))
 
-    def add(self, segments: list[_Segment]) -> Iterator[tuple[_Segment, int, int]]:
+    def add(self, segments: Iterable[_Segment]) -> Iterator[tuple[_Segment, int, int]]:
         """Takes segments in; yields (segment, sequence, offset) of the sequences closed to make room."""
         tokens, _, loss = (int(x) for x in self._limits)
         for segment in segments:
@@ -138,28 +143,33 @@ def pack(examples: DataFrame, example: str, ids: str, loss: str | None = None, l
         F.col(ids).cast("binary").alias("ids"),
         (F.lit(None) if loss is None else F.col(loss)).cast("binary").alias("loss"),
     )
+    return _packed(chosen, limits, cut, None)
+
+
+def _packed(examples: DataFrame, limits: Limits, cut: bool, encoder: Callable[[], TextEncoder] | None) -> DataFrame:
+    """``examples`` has the columns example, ids and loss; with an ``encoder``, example and text."""
     schema = (
-        f"example {chosen.schema['example'].dataType.simpleString()}, start long, input_ids binary, loss_mask binary,"
+        f"example {examples.schema['example'].dataType.simpleString()}, start long, input_ids binary, loss_mask binary,"
         " example_tokens long, sequence_id long, offset long"
     )
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        encode = encoder and encoder().encode
+        end = END_ID.to_bytes(4, "little")
+        for batch in slices(batches):
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                yield (row[0], encode(row[1]) + end, None) if encode else row
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(limits, cut, TaskContext.get().partitionId() << 36)
-        for batch in batches:
-            segments = (
-                _Segment((key, len(x) // 4), 0, x, y)
-                for key, x, y in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                if x
-            )
-            yield from _rows(packer.add(segments), batch.schema.field(0).type)
-            kind = batch.schema.field(0).type
-        if packer._segments:
-            yield from _rows(packer.finish(), kind)
+        segments = (_Segment((key, len(ids) // 4), 0, ids, loss) for key, ids, loss in read(batches) if ids)
+        yield from _rows(chain(packer.add(segments), packer.finish()), kind)
 
-    return chosen.mapInArrow(run, schema)
+    kind = to_arrow_type(examples.schema["example"].dataType)
+    return examples.mapInArrow(run, schema)
 
 
-def _rows(placed: Iterator[tuple[_Segment, int, int]], kind: pa.DataType, size: int = 4096) -> Iterator[pa.RecordBatch]:
+def _rows(placed: Iterator[tuple[_Segment, int, int]], kind: pa.DataType, size: int = 1024) -> Iterator[pa.RecordBatch]:
     rows: list[tuple] = []
 
     def batch() -> pa.RecordBatch:
@@ -180,8 +190,9 @@ def _rows(placed: Iterator[tuple[_Segment, int, int]], kind: pa.DataType, size:
 
 def pack_texts(docs: DataFrame, text: Column, key: str = "doc_id", limits: Limits = Limits(), tokenizer: str | None = None) -> DataFrame:
     """Segments of whole texts, each closed by an end token; every token bears loss."""
-    encoded = docs.select(F.col(key).alias("key"), token_ids(text, tokenizer).alias("ids"))
-    return pack(encoded, "key", "ids", limits=limits, cut=True)
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+    examples = docs.select(F.col(key).alias("example"), F.coalesce(text.cast("string"), F.lit("")).alias("text"))
+    return _packed(examples, limits, True, partial(TextEncoder, path))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

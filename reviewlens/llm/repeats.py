@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.slices import slices
 from reviewlens.sources.sinks import fresh_dir, write_parquet
 from reviewlens.sources.tables import table_path
 
@@ -83,7 +84,9 @@ def _first_ranges(data: np.ndarray, hashes: _Hashes, length: int, gram: int) ->
         yield grams[place], hashes(start, end - 1 + length), at + start, end - start, start - place
 
 
-def _split_range(data: np.ndarray, hashes: _Hashes, length: int, step: int, bucket: int, start: int, suffixes: int, shift: int) -> tuple[np.ndarray, ...]:
+def _split_range(
+    data: np.ndarray, hashes: _Hashes, length: int, step: int, bucket: int, start: int, suffixes: int, shift: int
+) -> tuple[np.ndarray, ...]:
     """The range in parts of ``step`` suffixes, cut at the same distances from the q-gram in every text."""
     hashes.load(data[start : start + suffixes + length - 1])
     edges = np.arange(shift // step * step, shift + suffixes, step)
@@ -143,7 +146,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
         hashes = _Hashes()
         yield from _in_batches(
             (key.as_py(), part)
-            for batch in batches
+            for batch in slices(batches)
             for key, data in zip(*batch.columns, strict=True)
             for part in _first_ranges(_bytes(data), hashes, length, gram)
         )
@@ -153,7 +156,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
             hashes = _Hashes()
             yield from _in_batches(
                 (key.as_py(), _split_range(_bytes(data), hashes, length, step, **r))
-                for batch in batches
+                for batch in slices(batches)
                 for key, data, open_ranges in zip(*batch.columns, strict=True)
                 for r in open_ranges.as_py()
             )
@@ -183,12 +186,15 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     return found.groupBy("key").agg(F.collect_set(span).alias("spans"))
 
 
-def without_spans(data: Column, spans: Column) -> Column:
-    """``kept`` (the bytes outside all spans), ``n_removed`` and ``n_spans`` (removed runs)."""
+def without_spans(data: Column, spans: Column, whole_characters: bool = False) -> Column:
+    """``kept`` (the bytes outside all spans), ``n_removed`` and ``n_spans`` (removed runs).
+
+    With ``whole_characters``, parts of UTF-8 characters that a span leaves over are not kept either.
+    """
 
     @F.arrow_udf("kept binary, n_removed bigint, n_spans bigint")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, lists in batches:
+        for texts, lists in slices(batches):
             kept, removed, runs = [], [], []
             for text, found in zip(texts, lists, strict=True):
                 text = text.as_py()
@@ -201,6 +207,8 @@ def without_spans(data: Column, spans: Column) -> Column:
                 parts.append(text[at:])
                 kept.append(b"".join(parts))
                 removed.append(len(text) - len(kept[-1]))
+                if whole_characters and removed[-1]:
+                    kept[-1] = kept[-1].decode("utf-8", "ignore").encode()
                 runs.append(n)
             columns = [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
             yield pa.StructArray.from_arrays(columns, ["kept", "n_removed", "n_spans"])
@@ -208,7 +216,7 @@ def without_spans(data: Column, spans: Column) -> Column:
     return cut(data, spans)
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """``doc`` (the row as it was), ``data`` (its text as bytes) and ``cut``: what is left without repeats.
 
     Every byte of a passage of ``length`` bytes that also starts anywhere else goes, in all places. A NULL text
@@ -217,18 +225,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
     data = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     keyed = docs.select(F.struct("*").alias("doc"), data.alias("data")).withColumn("key", F.unhex(F.substring(F.md5("data"), 1, 24)))
     spans = repeated_spans(keyed.select("key", "data"), length)
-    return keyed.join(spans, "key", "left").select("doc", "data", without_spans(F.col("data"), F.col("spans")).alias("cut"))
-
-
-def _characters(data: Column) -> Column:
-    """Text of bytes that may begin or end within a character; such parts of characters go."""
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            yield pa.array([x.as_py().decode("utf-8", "ignore") for x in values], pa.string())
-
-    return decode(data)
+    cut = without_spans(F.col("data"), F.col("spans"), whole_characters)
+    return keyed.join(spans, "key", "left").select("doc", "data", cut.alias("cut"))
 
 
 def shortened(docs: DataFrame, text: str = "text", size: str = "n_chars", length: int = LENGTH) -> DataFrame:
@@ -236,9 +234,9 @@ def shortened(docs: DataFrame, text: str = "text", size: str = "n_chars", length
 
     Documents of which only white space is left are dropped; those without repeats stay as they are.
     """
-    rows = remove_repeats(docs, text, length)
+    rows = remove_repeats(docs, text, length, whole_characters=True)
     changed = F.col("cut.n_removed") > 0
-    rows = rows.select("doc", changed.alias("changed"), F.when(changed, _characters(F.col("cut.kept"))).otherwise(F.col("doc")[text]).alias("new"))
+    rows = rows.select("doc", changed.alias("changed"), F.when(changed, F.col("cut.kept").cast("string")).otherwise(F.col("doc")[text]).alias("new"))
     rows = rows.where(~F.col("changed") | F.col("new").rlike(r"\S"))
     values = {text: F.col("new"), size: F.when(F.col("changed"), F.length("new")).otherwise(F.col("doc")[size]) if size in docs.columns else None}
     return rows.select(*(values.get(c, F.col("doc")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components
+from reviewlens.llm.slices import slices
 from reviewlens.sources.sinks import materialize
 from reviewlens.sources.tables import table_path
 
@@ -54,7 +55,7 @@ def fingerprint(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("bigint")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in slices(batches):
             found = np.array([fingerprint_text(t.as_py(), words) for t in texts], np.uint64)
             yield pa.array(found.view(np.int64), pa.int64())
 

@@ -1,18 +1,13 @@
-"""Byte-level BPE token ids of whole texts, as a column function."""
+"""Byte-level BPE token ids of whole texts."""
 
 from __future__ import annotations
 
 import base64
-import os
 import re
 from array import array
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
+#: Closes every text.
 END_ID = 1
 
 # How byte-level BPE splits a text before merging bytes. Only runs of white space need the pattern that
@@ -39,20 +34,3 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         bpe = self._runs if _RUN.search(text) else self._single
         return array("I", bpe.encode_ordinary(text)).tobytes()
-
-
-def token_ids(text: Column, path: str | None = None, end_id: int | None = END_ID) -> Column:
-    """The text's token ids as packed little-endian 32-bit integers, closed by ``end_id``.
-
-    ``path`` names a file of BPE ranks that every executor can read; by default the 50k vocabulary in the
-    folder TOKENIZER_DIR. A NULL text counts as empty.
-    """
-    end = b"" if end_id is None else end_id.to_bytes(4, "little")
-
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
-        for texts in batches:
-            yield pa.array([encoder.encode(x.as_py()) + end for x in texts], pa.binary())
-
-    return encode(F.coalesce(text.cast("string"), F.lit("")))
