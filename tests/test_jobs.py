@@ -132,7 +132,8 @@ def test_strict_reader_refuses_text_after_any_marker(spark):
 
 def test_many_judges_ask_their_own_models(spark, calls):
     judges = spark.createDataFrame([(f"j{i}", "{{ inputs }} {{outputs}}", f"m{i}", [f"m{i}", "no"]) for i in range(1001)], schemas.JUDGES)
-    rows = spark.createDataFrame([("r", 1, "text", "out", "positive", ["price"])], "run_name string, record_id long, review string, output string, expected_sentiment string, expected_topics array<string>")
+    schema = "run_name string, record_id long, review string, output string, expected_sentiment string, expected_topics array<string>"
+    rows = spark.createDataFrame([("r", 1, "text", "out", "positive", ["price"])], schema)
     found = model_verdicts(rows, ["run_name", "record_id"], judges, CountingModel(calls)).collect()
     assert {r.judge: r.verdict for r in found} == {f"j{i}": f"m{i}" for i in range(1001)}
     assert calls.value == 1001
