@@ -49,7 +49,7 @@ def calls(spark):
 
 @pytest.fixture()
 def shop(spark, sf0001, tmp_path):
-    """A data folder with few reviews and the prompts of the test tables."""
+    """A data folder with few made-up reviews and the prompts of the test tables."""
 
     def build(texts, **more):
         day = dt.datetime(2024, 1, 1)
