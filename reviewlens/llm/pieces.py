@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.slices import slices
 from reviewlens.sources.tables import table_path
 
 DEFAULT_FILE = "piece_bpe_32k.model"
@@ -25,7 +26,7 @@ MARKER = "▁"
 #: How much worse than the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 #: Words whose pieces a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 _WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 
 
@@ -216,8 +217,8 @@ def piece_ids(text: Column, model: PieceModel) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(model)
-        for texts in batches:
-            packed = [x for at in range(0, len(texts), 1000) for x in encoder.encode(texts.slice(at, 1000).to_pylist())]
+        for texts in slices(batches):
+            packed = encoder.encode(texts.to_pylist())
             offsets = np.cumsum([0, *(len(x) // 4 for x in packed)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
@@ -229,7 +230,7 @@ def text_of_pieces(ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
+        for lists in slices(batches):
             yield pa.array([model.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
 
     return decode(ids)
