@@ -9,6 +9,7 @@ within another of the same or a higher rank is dropped, so "general public licen
 from __future__ import annotations
 
 import json
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,10 @@ LICENSES = (
     ("x11", "x11", ("x11 license",), ()),
     ("isc", "isc", ("isc license",), ()),
     ("zlib", "zlib", ("zlib license", "zlib libpng license"), ()),
-    ("bsd", "bsd", ("bsd license", "berkeley software distribution license"), ()),
-    ("bsd-2-clause", "bsd", ("bsd 2 clause", "2 clause bsd", "simplified bsd license", "freebsd license"), ()),
+    ("bsd", "bsd", ("bsd license",), ()),
+    ("bsd", "berkeley", ("berkeley software distribution license",), ()),
+    ("bsd-2-clause", "bsd", ("bsd 2 clause", "2 clause bsd", "simplified bsd license"), ()),
+    ("bsd-2-clause", "freebsd", ("freebsd license",), ()),
     ("bsd-3-clause", "bsd", ("bsd 3 clause", "3 clause bsd", "new bsd license", "modified bsd license"), ()),
     ("bsd-4-clause", "bsd", ("bsd 4 clause", "4 clause bsd", "original bsd license"), ()),
     ("mpl", "mozilla", ("mozilla public license",), ("1 0", "1 1", "2 0")),
@@ -43,7 +46,8 @@ LICENSES = (
     ("eupl", "european", ("european union public license", "european union public licence"), ("1 0", "1 1", "1 2")),
     ("artistic", "artistic", ("artistic license",), ("1 0", "2 0")),
     ("boost", "boost", ("boost software license",), ("1 0",)),
-    ("python", "python", ("python software foundation license", "psf license"), ("2",)),
+    ("python", "python", ("python software foundation license",), ("2",)),
+    ("python", "psf", ("psf license",), ("2",)),
     ("php", "php", ("php license",), ("3 0", "3 01")),
     ("ofl", "font", ("sil open font license", "open font license"), ("1 0", "1 1")),
     ("odbl", "database", ("open database license", "open data commons open database license"), ("1 0",)),
@@ -76,7 +80,8 @@ PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general publi
 #: Certainty of a phrase that no rule has confirmed.
 PHRASE_ONLY = 0.5
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_WORD = f"[^{_BETWEEN}]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _RULE = "array<struct<label: string, keyword: string, rank: int, certainty: double, pattern: string>>"
 
@@ -95,6 +100,13 @@ def signature_rules() -> list[dict]:
     return [dict(zip(keys, r, strict=True)) | {"pattern": f"(?<= ){r[4]}(?= )"} for r in rules]
 
 
+def _any_name() -> str:
+    """Pattern of raw texts that hold a licence's name or a phrase; every rule's pattern holds a name."""
+    names = sorted({name for _, _, names, _ in LICENSES for name in names} | {phrase for phrase, _ in PHRASES})
+    by_letter = (f"{letter}(?:{'|'.join(name[1:] for name in some)})" for letter, some in groupby(names, lambda name: name[0]))
+    return f"(?i)(?<![^{_BETWEEN}])(?:{'|'.join(by_letter)})(?![^{_BETWEEN}])".replace(" ", f"[{_BETWEEN}]+")
+
+
 def _keywords(rules: list[dict]) -> list[str]:
     return sorted({r["keyword"] for r in rules})
 
@@ -179,9 +191,8 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     rules = signature_rules()
     raw = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    # Only texts that may name a licence are taken apart.
-    hint = raw.rlike(r"(?i)licen[cs]|spdx|rights\W+reserved|public\W+domain")
-    lowered = F.when(hint, F.translate(raw, _UPPER, _LOWER)).otherwise("")
+    # Only texts that name a licence are taken apart.
+    lowered = F.when(raw.rlike(_any_name()), F.translate(raw, _UPPER, _LOWER)).otherwise("")
     rows = docs.select(F.struct("*").alias("doc"), F.regexp_count(raw, F.lit(_WORD)).alias("n_words"), lowered.alias("lowered"))
     rows = rows.select("doc", "n_words", F.regexp_extract_all("lowered", F.lit(_WORD), F.lit(0)).alias("words"))
     joined = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
