@@ -9,6 +9,8 @@ from array import array
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 #: Closes every text.
 END_ID = 1
+#: Names in a text that are one token each.
+SPECIAL = {"<|endoftext|>": 50256}
 
 # How byte-level BPE splits a text before merging bytes. Only runs of white space need the pattern that
 # looks ahead, which is slower.
@@ -19,7 +21,7 @@ _RUN = re.compile(r"\s\s")
 
 
 class TextEncoder:
-    """Encodes texts to packed little-endian 32-bit ids; names of special tokens are plain text."""
+    """Encodes texts to packed little-endian 32-bit ids; the name of a special token becomes its id."""
 
     def __init__(self, path: str):
         import tiktoken
@@ -27,10 +29,10 @@ class TextEncoder:
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self._single, self._runs = (
-            tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens=SPECIAL)
             for pattern in (_SINGLE_SPACES, _SPACE_RUNS)
         )
 
     def encode(self, text: str) -> bytes:
         bpe = self._runs if _RUN.search(text) else self._single
-        return array("I", bpe.encode_ordinary(text)).tobytes()
+        return array("I", bpe.encode(text, allowed_special="all")).tobytes()

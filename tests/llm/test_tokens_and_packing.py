@@ -12,15 +12,14 @@ from reviewlens.llm.tokens import TextEncoder
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_equal_those_of_the_tokenizers_library(tokenizer):
     encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     draw = random.Random(1)
     parts = [*"ab1!' \t\n\r\x1c\x85 é漢", "'ll", "  ", "<|endoftext|>"]
+    assert np.frombuffer(encoder.encode("a<|endoftext|> b"), np.uint32).tolist().count(50256) == 1
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=draw.randint(0, 14)))
         assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
