@@ -69,9 +69,29 @@ LICENSES = (
     ("public-domain", "domain", ("released into the public domain", "dedicated to the public domain"), ()),
     ("all-rights-reserved", "reserved", ("all rights reserved",), ()),
 )
+#: Label, SPDX short identifiers and versions. Many are everyday words, so they count in identifier tags only.
+IDENTIFIERS = (
+    ("apache", ("apache",), ("1 0", "1 1", "2 0")),
+    ("gfdl", ("gfdl",), ("1 1", "1 2", "1 3")),
+    ("mit", ("mit",), ()),
+    ("x11", ("x11",), ()),
+    ("isc", ("isc",), ()),
+    ("zlib", ("zlib",), ()),
+    ("epl", ("epl",), ("1 0", "2 0")),
+    ("cpl", ("cpl",), ("1 0",)),
+    ("cddl", ("cddl",), ("1 0", "1 1")),
+    ("eupl", ("eupl",), ("1 0", "1 1", "1 2")),
+    ("artistic", ("artistic",), ("1 0", "2 0")),
+    ("boost", ("bsl",), ("1 0",)),
+    ("python", ("python", "psf"), ("2",)),
+    ("php", ("php",), ("3 0", "3 01")),
+    ("ofl", ("ofl",), ("1 0", "1 1")),
+    ("odbl", ("odbl",), ("1 0",)),
+)
 #: Rank (lower goes first), certainty, and pattern around a licence's name.
+TAG = (1, 1.0, "spdx license identifier {name}")
 FORMS = (
-    (1, 1.0, "spdx license identifier {name}"),
+    TAG,
     (1, 0.95, "(?:licensed|released|distributed|available|published|provided|covered) (?:under|by) (?:the )?(?:terms of )?(?:the |a )?{name}"),
     (2, 0.7, "{name}"),
 )
@@ -89,22 +109,29 @@ _RULE = "array<struct<label: string, keyword: string, rank: int, certainty: doub
 def signature_rules() -> list[dict]:
     """All rules, those with a version first."""
     rules = []
-    for label, keyword, names, versions in LICENSES:
+    tags = ((label, "spdx", names, versions, (TAG,)) for label, names, versions in IDENTIFIERS)
+    for label, keyword, names, versions, forms in (*((*x, FORMS) for x in LICENSES), *tags):
         name = f"(?:{'|'.join(names)})"
-        for rank, certainty, form in FORMS:
+        for rank, certainty, form in forms:
             for version in versions:
-                words = f"{name}(?: license)?(?: version| v)? {version}(?: only| or later)?"
+                words = f"{name}(?: license)?(?: version| v)? v?{version}(?: only| or later)?"
                 rules.append((f"{label}-{version.replace(' ', '.')}", keyword, rank, min(1.0, certainty + 0.05), form.format(name=words)))
             rules.append((label, keyword, rank, certainty, form.format(name=name)))
     keys = ("label", "keyword", "rank", "certainty", "pattern")
     return [dict(zip(keys, r, strict=True)) | {"pattern": f"(?<= ){r[4]}(?= )"} for r in rules]
 
 
+def _versions_apart(words: Column) -> Column:
+    """Text with "gplv3" and "gpl3" as "gpl 3", for all names of one word that have versions."""
+    names = {name for _, _, names, versions in LICENSES if versions for name in names if name.isalpha()}
+    return F.regexp_replace(words, f"(?<= )({'|'.join(sorted(names))})v?(?=[0-9])", "$1 ")
+
+
 def _any_name() -> str:
-    """Pattern of raw texts that hold a licence's name or a phrase; every rule's pattern holds a name."""
-    names = sorted({name for _, _, names, _ in LICENSES for name in names} | {phrase for phrase, _ in PHRASES})
+    """Pattern of raw texts that hold a licence's name, an identifier tag or a phrase, as all that match a rule do."""
+    names = sorted({name for _, _, names, _ in LICENSES for name in names} | {phrase for phrase, _ in PHRASES} | {"spdx"})
     by_letter = (f"{letter}(?:{'|'.join(name[1:] for name in some)})" for letter, some in groupby(names, lambda name: name[0]))
-    return f"(?i)(?<![^{_BETWEEN}])(?:{'|'.join(by_letter)})(?![^{_BETWEEN}])".replace(" ", f"[{_BETWEEN}]+")
+    return f"(?i)(?<![^{_BETWEEN}])(?:{'|'.join(by_letter)})(?:v?[0-9]|(?![^{_BETWEEN}]))".replace(" ", f"[{_BETWEEN}]+")
 
 
 def _keywords(rules: list[dict]) -> list[str]:
@@ -130,9 +157,9 @@ def _places(text: Column, pattern: Column) -> Column:
     )
 
 
-def _detections(text: Column, words: Column, rules: list[dict]) -> Column:
+def _detections(text: Column, rules: list[dict]) -> Column:
     """Rule matches that no other one contains: an array of distinct (label, certainty)."""
-    present = F.array_intersect(words, F.array(*map(F.lit, _keywords(rules))))
+    present = F.array_intersect(F.split(text, " "), F.array(*map(F.lit, _keywords(rules))))
     tried = F.filter(F.from_json(F.lit(json.dumps(rules)), _RULE), lambda r: F.array_contains(present, r["keyword"]))
     found = F.flatten(
         F.transform(
@@ -195,11 +222,11 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     lowered = F.when(raw.rlike(_any_name()), F.translate(raw, _UPPER, _LOWER)).otherwise("")
     rows = docs.select(F.struct("*").alias("doc"), F.regexp_count(raw, F.lit(_WORD)).alias("n_words"), lowered.alias("lowered"))
     rows = rows.select("doc", "n_words", F.regexp_extract_all("lowered", F.lit(_WORD), F.lit(0)).alias("words"))
-    joined = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    joined = _versions_apart(F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")))
     rows = rows.select("doc", "n_words", "words", joined.alias("joined"))
     named = F.size("words") > 0
     phrases = F.when(named, _phrase_starts(F.col("words")))
-    detections = F.when(named, _detections(F.col("joined"), F.col("words"), rules))
+    detections = F.when(named, _detections(F.col("joined"), rules))
     return rows.select("doc", F.struct("n_words", phrases.alias("phrases"), detections.alias("detections")).alias("found"))
 
 
