@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts passages that several documents share, and drops documents of which nothing is left."""
-    return repeats.shortened(docs)
+    """Cuts passages of over 50 words that occur more than once, and drops documents of which nothing is left."""
+    return repeats.shortened(docs, words=51)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

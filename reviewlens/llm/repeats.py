@@ -29,6 +29,8 @@ STEPS = (16, 1)
 #: Bytes of a text that are hashed at a time.
 BLOCK = 1 << 17
 _RANGES = "key binary, bucket bigint, cover bigint, start bigint, suffixes bigint, shift bigint"
+#: Bytes that stand for a word where passages are measured in words.
+CODE = 4
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -52,6 +54,17 @@ class _Hashes:
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return self.mixed((self._sums[end] - self._sums[start]) * self._down[start])
 
+    def words(self, data: np.ndarray, at_once: int = 1 << 14) -> Iterator[bytes]:
+        """Codes of all words, some thousand at a time."""
+        starts, ends = _word_bounds(data)
+        for at in range(0, len(starts), at_once):
+            start, end = starts[at : at + at_once], ends[at : at + at_once]
+            size = end - start
+            first = np.cumsum(size) - size
+            within = np.arange(size.sum()) - np.repeat(first, size)
+            letters = self._values[data[within + np.repeat(start, size)]] * self._up[within % BLOCK]
+            yield (self.mixed(np.add.reduceat(letters, first)) >> np.uint64(64 - 8 * CODE)).astype("<u4").tobytes()
+
     @staticmethod
     def mixed(x: np.ndarray) -> np.ndarray:
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -186,10 +199,38 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     return found.groupBy("key").agg(F.collect_set(span).alias("spans"))
 
 
-def without_spans(data: Column, spans: Column, whole_characters: bool = False) -> Column:
+def _word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all words: what stands between white space, and each character of scripts without spaces."""
+    inside = (data != 32) & ((data < 9) | (data > 13))
+    alone = (data >= 0xE3) & (data <= 0xE9)  # first bytes of the characters from U+3000 to U+9FFF
+    lead, second = data[:-1], data[1:]
+    alone[:-1] |= (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB)  # Thai, Lao
+    alone[:-1] |= (lead == 0xE1) & ((second >= 0x80) & (second <= 0x82) | (second >= 0x9E) & (second <= 0x9F))  # Burmese, Khmer
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | alone[1:]
+    begins[3:] |= alone[:-3] & inside[3:]
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:] | begins[1:]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_codes(data: Column) -> Column:
+    """Texts with a hash of CODE bytes for each word, so that passages of equally many words are equally long."""
+
+    @F.arrow_udf("binary")
+    def codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hashes = _Hashes()
+        for texts in slices(batches):
+            yield pa.array([b"".join(hashes.words(_bytes(text))) for text in texts], pa.binary())
+
+    return codes(data)
+
+
+def without_spans(data: Column, spans: Column, whole_characters: bool = False, of_codes: bool = False) -> Column:
     """``kept`` (the bytes outside all spans), ``n_removed`` and ``n_spans`` (removed runs).
 
-    With ``whole_characters``, parts of UTF-8 characters that a span leaves over are not kept either.
+    With ``whole_characters``, parts of UTF-8 characters that a span leaves over are not kept either. With
+    ``of_codes``, spans are places in the text's word codes.
     """
 
     @F.arrow_udf("kept binary, n_removed bigint, n_spans bigint")
@@ -199,7 +240,11 @@ def without_spans(data: Column, spans: Column, whole_characters: bool = False) -
             for text, found in zip(texts, lists, strict=True):
                 text = text.as_py()
                 parts, at, n = [], 0, 0
-                for s in sorted((x["start"], x["end"]) for x in found.as_py() or ()):
+                places = sorted((x["start"], x["end"]) for x in found.as_py() or ())
+                if of_codes and places:
+                    start, end = _word_bounds(np.frombuffer(text, np.uint8))
+                    places = [(int(start[-(-a // CODE)]), int(end[b // CODE - 1])) for a, b in places]
+                for s in places:
                     if s[0] > at or not n:
                         n += 1
                         parts.append(text[at : s[0]])
@@ -216,25 +261,30 @@ def without_spans(data: Column, spans: Column, whole_characters: bool = False) -
     return cut(data, spans)
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, text: str = "text", length: int = LENGTH, whole_characters: bool = False, words: int | None = None
+) -> DataFrame:
     """``doc`` (the row as it was), ``data`` (its text as bytes) and ``cut``: what is left without repeats.
 
     Every byte of a passage of ``length`` bytes that also starts anywhere else goes, in all places. A NULL text
-    counts as empty. Rows are never dropped.
+    counts as empty. Rows are never dropped. With ``words``, passages of so many words go instead, however long.
     """
     data = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    keyed = docs.select(F.struct("*").alias("doc"), data.alias("data")).withColumn("key", F.unhex(F.substring(F.md5("data"), 1, 24)))
-    spans = repeated_spans(keyed.select("key", "data"), length)
-    cut = without_spans(F.col("data"), F.col("spans"), whole_characters)
+    keyed = docs.select(F.struct("*").alias("doc"), data.alias("data"))
+    keyed = keyed.withColumn("units", word_codes(F.col("data")) if words else F.col("data"))
+    keyed = keyed.withColumn("key", F.unhex(F.substring(F.md5("units"), 1, 24)))
+    units = keyed.select("key", F.col("units").alias("data"))
+    spans = repeated_spans(units, words * CODE, words) if words else repeated_spans(units, length)
+    cut = without_spans(F.col("data"), F.col("spans"), whole_characters, of_codes=bool(words))
     return keyed.join(spans, "key", "left").select("doc", "data", cut.alias("cut"))
 
 
-def shortened(docs: DataFrame, text: str = "text", size: str = "n_chars", length: int = LENGTH) -> DataFrame:
+def shortened(docs: DataFrame, text: str = "text", size: str = "n_chars", length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``docs`` without repeated passages; the column ``size``, if there is one, is the text's new length.
 
     Documents of which only white space is left are dropped; those without repeats stay as they are.
     """
-    rows = remove_repeats(docs, text, length, whole_characters=True)
+    rows = remove_repeats(docs, text, length, whole_characters=True, words=words)
     changed = F.col("cut.n_removed") > 0
     rows = rows.select("doc", changed.alias("changed"), F.when(changed, F.col("cut.kept").cast("string")).otherwise(F.col("doc")[text]).alias("new"))
     rows = rows.where(~F.col("changed") | F.col("new").rlike(r"\S"))

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import corpus_pipeline
 import pytest
 
 from reviewlens.llm.repeats import remove_repeats, shortened
@@ -51,3 +52,24 @@ def test_shortened_documents_keep_their_columns(shared, odd_docs, no_docs):
     assert whole.dtypes == odd_docs.dtypes
     assert sorted(map(str, whole.collect())) == sorted(map(str, odd_docs.collect()))
     assert shortened(no_docs).count() == 0
+
+
+def test_pipeline_cuts_passages_of_over_50_words(spark):
+    # Made-up texts: each passage stands in two documents that share nothing else.
+    draw = random.Random(4)
+
+    def words(n, size):
+        return ["".join(draw.choices("abcdefghijklmnop", k=size)) for _ in range(n)]
+
+    passages = {"51 short": words(51, 3), "50 long": words(50, 12), "51 long": words(51, 12)}
+    for name, first, n in (("51 Chinese signs", 0x4E00, 9000), ("51 Thai signs", 0x0E01, 46), ("51 Khmer signs", 0x1780, 35)):
+        passages[name] = [chr(first + draw.randrange(n)) for _ in range(51)]
+    rows, expected = [], []
+    for name, passage in passages.items():
+        for n in (3, 70):
+            before, after = words(n, 6), words(40, 5)
+            rows.append((len(rows), " ".join(before + ["".join(passage) if "signs" in name else " ".join(passage)] + after)))
+            expected.append(before + ([] if name.startswith("51") else passage) + after)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert found == dict(enumerate(expected))
