@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.labelled import in_fold, labelled_texts
+from reviewlens.llm.labelled import in_fold, label_counts, labelled_texts
 from reviewlens.llm.slices import slices
 from reviewlens.sources.tables import table_path
 
@@ -57,7 +57,8 @@ class CompressionClassifier:
     weights: np.ndarray | None = None
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int]) -> CompressionClassifier:
+    def fit(cls, texts: list[str], labels: list[int], counts: dict[int, int]) -> CompressionClassifier:
+        """``counts`` of both labels where the texts were drawn from: scores are as likely as the labels are there."""
         good, bad = ([t for t, y in zip(texts, labels, strict=True) if y == k] for k in (1, 0))
         if min(len(good), len(bad)) < 2:
             return cls(prior=(len(good) + 1) / (len(texts) + 2))
@@ -70,12 +71,14 @@ class CompressionClassifier:
         model.mean, model.scale = curve.mean(axis=0), curve.std(axis=0) + 1e-9
         x = np.column_stack([np.ones(len(curve)), (curve - model.mean) / model.scale])
         y = np.repeat([1.0, 0.0], [len(good), len(bad)])
+        drawn = np.where(y == 1, counts[1] / len(good), counts[0] / len(bad))
+        drawn /= drawn.mean()
         shrink = 0.01 * np.sqrt(len(y)) * np.eye(x.shape[1])
         w = np.zeros(x.shape[1])
         for _ in range(30):  # Newton's method for logistic regression
             p = _logistic(x @ w)
-            slope = np.maximum(p * (1 - p), 1e-4)
-            w += np.linalg.solve((x * slope[:, None]).T @ x + shrink, x.T @ (y - p) - shrink @ w)
+            slope = drawn * np.maximum(p * (1 - p), 1e-4)
+            w += np.linalg.solve((x * slope[:, None]).T @ x + shrink, x.T @ (drawn * (y - p)) - shrink @ w)
         model.weights = w
         return model
 
@@ -122,8 +125,9 @@ def quality_score(text: Column, model: CompressionClassifier) -> Column:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None, per_class: int = PER_CLASS) -> CompressionClassifier:
     """Fits on at most about ``per_class`` labelled texts of each class; ``learn`` restricts the labels."""
-    texts, quality, _ = labelled_texts(docs, labels, "quality", per_class, F.lit(True) if learn is None else learn)
-    return CompressionClassifier.fit(texts, quality)
+    learn = F.lit(True) if learn is None else learn
+    texts, quality, _ = labelled_texts(docs, labels, "quality", per_class, learn)
+    return CompressionClassifier.fit(texts, quality, label_counts(labels, "quality", learn))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,17 @@ def in_fold(key: Column, folds: int, part: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds == part, F.lit(False))
 
 
+def _usable(labels: DataFrame, label: str, learn: Column) -> DataFrame:
+    return labels.where(learn & F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).select(
+        F.col("doc_id").alias("id"), F.col(label).cast("int").alias("y")
+    )
+
+
+def label_counts(labels: DataFrame, label: str, learn: Column) -> dict[int, int]:
+    """How many usable labels are 0 and 1, whatever a sample takes of them."""
+    return {r.y: r.n for r in _usable(labels, label, learn).groupBy("y").agg(F.count("*").alias("n")).collect()}
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, per_class: int, learn: Column, group: str | None = None
 ) -> tuple[list[str], list[int], list[str | None]]:
@@ -19,10 +30,8 @@ def labelled_texts(
     Labels are 0 and 1; documents are picked by a hash of ``doc_id``. ``learn`` says which rows of ``labels``
     may be used. A ``doc_id`` that occurs repeatedly gives one text; NULL keys, labels and texts are left out.
     """
-    usable = labels.where(learn & F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).select(
-        F.col("doc_id").alias("id"), F.col(label).cast("int").alias("y")
-    )
-    share = {r.y: per_class / r.n for r in usable.groupBy("y").agg(F.count("*").alias("n")).collect()}
+    usable = _usable(labels, label, learn)
+    share = {y: per_class / n for y, n in label_counts(labels, label, learn).items()}
     if not share:
         return [], [], []
     draw = F.pmod(F.xxhash64(F.lit(label), "id"), F.lit(1 << 20)) / (1 << 20)
