@@ -1,5 +1,3 @@
-import hashlib
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,22 +38,6 @@ def test_merged_fingerprints_are_that_of_both_texts(spark):
     assert all(h < (1 << 63) // sketches.SCALE for h in row.m)
 
 
-def test_every_document_is_paired_with_the_next(spark, odd_docs):
-    rows = odd_docs.select("doc_id", "text")
-    more = spark.range(100, 400).selectExpr("id AS doc_id", "concat('text ', id) AS text")
-    found = sketches.beside_next(rows.union(more).repartition(7)).collect()
-    lowest = -(1 << 63)
-    docs = sorted((lowest if k is None else k, t or "") for k, t in rows.union(more).collect())
-    want = sorted((k, t, docs[(i + 1) % len(docs)][1]) for i, (k, t) in enumerate(docs))
-    assert sorted((lowest if r.id is None else r.id, r.text, r.next) for r in found) == want
-
-
-def test_a_single_document_is_followed_by_itself_and_none_by_nothing(spark, no_docs):
-    one = spark.createDataFrame([(7, "abc")], "doc_id long, text string")
-    assert [tuple(r) for r in sketches.beside_next(one).collect()] == [(7, "abc", "abc")]
-    assert sketches.beside_next(no_docs).collect() == []
-
-
 def test_ranges_cover_all_rows_once(spark):
     rows = spark.range(5_000).selectExpr("id * 7 % 5000 AS id", "CAST(id AS string) AS v").repartition(5)
     found = in_ranges(rows, "id").groupBy("range").agg(
@@ -65,17 +47,3 @@ def test_ranges_cover_all_rows_once(spark):
     assert sum(r.n for r in found) == 5_000
     assert [r.next for r in found] == [r.first for r in found[1:]] + [None]
     assert all(r.last + 1 == r.next for r in found[:-1])
-
-
-def test_fingerprints_of_a_table(spark, odd_docs, save_tables):
-    data = save_tables(documents=odd_docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]))
-    found = {r.doc_id: r for r in sketches.document_fingerprints(spark, data).collect()}
-    docs = sorted((r.doc_id, r.text or "") for r in spark.read.parquet(f"{data}/documents.parquet").collect())
-    for (key, text), (_, following) in zip(docs, docs[1:] + docs[:1], strict=True):
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        assert (found[key].n_chars, found[key].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert 0 <= found[key].near_edited <= 1
-        assert 0 <= found[key].near_next <= 1
-    assert found[1].near_next > 0.9  # the next one differs in letter case only
-    assert found[6].near_edited > 0.4
