@@ -52,7 +52,7 @@ class WordHasher:
 
         for k, text in enumerate(texts):
             data = text.encode("utf-8", "replace").lower() if self._between_spaces else text.lower().encode("utf-8", "replace")
-            for part in _parts(data):
+            for part in text_parts(data):
                 if parts and size + len(part) >= PART:
                     hash_parts()
                     parts, owners, size = [], [], 0
@@ -81,7 +81,8 @@ class WordHasher:
         return hashes, np.diff(np.searchsorted(start, borders))
 
 
-def _parts(data: bytes) -> Iterator[bytes]:
+def text_parts(data: bytes) -> Iterator[bytes]:
+    """``data`` cut at white space into parts of about half of PART, or longer if a word is."""
     at = 0
     while len(data) - at > PART // 2:
         space = _SPACE.search(data, at + PART // 4)
