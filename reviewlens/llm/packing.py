@@ -24,15 +24,21 @@ from reviewlens.llm.slices import slices
 from reviewlens.llm.tokens import DEFAULT_FILE, END_ID, TextEncoder
 from reviewlens.sources.tables import table_path
 
+#: Tokens in a training sequence.
+SEQUENCE = 2048
 #: Segments that wait in a task for a place, at most; sequences are closed as more arrive.
 WAITING = 4096
 
 
 @dataclass(frozen=True)
 class Limits:
-    tokens: int = 2048
+    tokens: int = SEQUENCE
     segments: int = 256
-    loss_tokens: int = 2048
+    loss_tokens: int = SEQUENCE
+
+
+#: Texts may be as short as their end token, so their number needs no limit of its own.
+TEXT_LIMITS = Limits(segments=SEQUENCE)
 
 
 @dataclass
@@ -188,7 +194,7 @@ def _rows(placed: Iterator[tuple[_Segment, int, int]], kind: pa.DataType, size:
         yield batch()
 
 
-def pack_texts(docs: DataFrame, text: Column, key: str = "doc_id", limits: Limits = Limits(), tokenizer: str | None = None) -> DataFrame:
+def pack_texts(docs: DataFrame, text: Column, key: str = "doc_id", limits: Limits = TEXT_LIMITS, tokenizer: str | None = None) -> DataFrame:
     """Segments of whole texts, each closed by an end token; every token bears loss."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
     examples = docs.select(F.col(key).alias("example"), F.coalesce(text.cast("string"), F.lit("")).alias("text"))

@@ -12,12 +12,11 @@ END_ID = 1
 #: Names in a text that are one token each.
 SPECIAL = {"<|endoftext|>": 50256}
 
-# How byte-level BPE splits a text before merging bytes. Only runs of white space need the pattern that
-# looks ahead, which is slower.
-_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-_SINGLE_SPACES = _WORDS + r"|\s"
-_SPACE_RUNS = _WORDS + r"|\s+(?!\S)|\s+"
-_RUN = re.compile(r"\s\s")
+# How byte-level BPE splits a text before merging bytes. A run of white space leaves its last character to the word
+# after it; texts are cut there, as a pattern that looks ahead takes a stack as deep as the run is long.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_RUN = re.compile(r"[^\S\x1c-\x1f]{2,}")
+_SPECIAL = re.compile("(" + "|".join(map(re.escape, SPECIAL)) + ")")
 
 
 class TextEncoder:
@@ -28,11 +27,18 @@ class TextEncoder:
 
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self._single, self._runs = (
-            tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens=SPECIAL)
-            for pattern in (_SINGLE_SPACES, _SPACE_RUNS)
-        )
+        self._bpe = tiktoken.Encoding("bpe", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        bpe = self._runs if _RUN.search(text) else self._single
-        return array("I", bpe.encode(text, allowed_special="all")).tobytes()
+        ids = array("I")
+        for part in _SPECIAL.split(text):
+            if part in SPECIAL:
+                ids.append(SPECIAL[part])
+                continue
+            at = 0
+            for run in _RUN.finditer(part):
+                if run.end() < len(part):
+                    ids.extend(self._bpe.encode_ordinary(part[at : run.end() - 1]))
+                    at = run.end() - 1
+            ids.extend(self._bpe.encode_ordinary(part[at:]))
+        return ids.tobytes()

@@ -25,6 +25,19 @@ def test_ids_equal_those_of_the_tokenizers_library(tokenizer):
         assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000 + "a", "\t" * 1_000_000, "a \n" * 300_000, "é" * 1_000_000], ids=["spaces", "tabs", "lines", "letters"])
+def test_very_long_runs_are_encoded_alike(tokenizer, text):
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_very_short_texts_fill_sequences_too(spark):
+    texts = spark.range(0, 6_000, 1, 1).selectExpr("id AS doc_id", "'a' AS text")
+    sizes = {r.sequence_id: r.n for r in pack_texts(texts, F.col("text")).groupBy("sequence_id").agg(F.sum(F.expr("octet_length(input_ids) div 4")).alias("n")).collect()}
+    assert sum(sizes.values()) == 12_000
+    assert all(n == 2048 or n & (n - 1) == 0 for n in sizes.values())
+
+
 def test_packed_texts_come_back_whole(odd_docs, tokenizer):
     rows = pack_texts(odd_docs, F.col("text")).collect()
     sequences, examples = {}, {}
