@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 REVIEW = "review"
 # A template variable: two braces, optional spaces, a name, optional spaces, two braces.
 VARIABLE_PATTERN = r"\{\{ *([A-Za-z0-9_]+) *\}\}"
-_VARIABLE = re.compile(VARIABLE_PATTERN)
+VARIABLE = re.compile(VARIABLE_PATTERN)
 # The two accepted spellings of the review placeholder.
 REVIEW_PLACEHOLDERS = ("{{review}}", "{{ review }}")
 
@@ -151,7 +151,7 @@ def resolve_alias(alias_log: DataFrame, prompt_log: DataFrame, name: str, alias:
 
 
 def template_variables(template: str) -> list[str]:
-    return [m.group(1) for m in _VARIABLE.finditer(template)]
+    return [m.group(1) for m in VARIABLE.finditer(template)]
 
 
 def render(
@@ -171,7 +171,7 @@ def render(
     pieces: list[Column] = []
     pos = 0
     seen: set[str] = set()
-    for match in _VARIABLE.finditer(template):
+    for match in VARIABLE.finditer(template):
         name = match.group(1)
         if name not in values and keep_unknown:
             continue
@@ -222,8 +222,8 @@ def render_review_only(template: str, review: Column) -> Column:
 
 def split_single_placeholder(template: str) -> tuple[str, str]:
     """Prefix and suffix around the one review placeholder; raises unless exactly one."""
-    hits = [m for m in _VARIABLE.finditer(template) if m.group(0) in REVIEW_PLACEHOLDERS]
-    others = [m.group(1) for m in _VARIABLE.finditer(template) if m.group(0) not in REVIEW_PLACEHOLDERS]
+    hits = [m for m in VARIABLE.finditer(template) if m.group(0) in REVIEW_PLACEHOLDERS]
+    others = [m.group(1) for m in VARIABLE.finditer(template) if m.group(0) not in REVIEW_PLACEHOLDERS]
     if len(hits) != 1:
         raise PromptError(f"template must hold exactly one review placeholder, found {len(hits)}")
     if others:
