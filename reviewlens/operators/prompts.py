@@ -221,13 +221,10 @@ def render_review_only(template: str, review: Column) -> Column:
 
 
 def split_single_placeholder(template: str) -> tuple[str, str]:
-    """Prefix and suffix around the one review placeholder; raises unless exactly one."""
+    """Prefix and suffix around the one review placeholder; raises unless exactly one. Other variables stay as written."""
     hits = [m for m in VARIABLE.finditer(template) if m.group(0) in REVIEW_PLACEHOLDERS]
-    others = [m.group(1) for m in VARIABLE.finditer(template) if m.group(0) not in REVIEW_PLACEHOLDERS]
     if len(hits) != 1:
         raise PromptError(f"template must hold exactly one review placeholder, found {len(hits)}")
-    if others:
-        raise PromptError(f"template has other variables {others}")
     return template[: hits[0].start()], template[hits[0].end() :]
 
 
@@ -247,6 +244,14 @@ def few_shot_examples(examples: DataFrame, prompt_name: str) -> list[tuple[str,
     return [(r["review"], r["output"]) for r in rows.select("review", "output").collect()]
 
 
+def fill_examples(template: str, examples: Sequence[tuple[str, str]]) -> str:
+    """The template with the examples block in place of ``{{examples}}``, to be registered as one of its own."""
+    if "examples" not in template_variables(template):
+        raise PromptError("template has no {{examples}} variable")
+    block = examples_block(examples)
+    return VARIABLE.sub(lambda m: block if m.group(1) == "examples" else m.group(0), template)
+
+
 def render_few_shot(template: str, examples: Sequence[tuple[str, str]], review: Column) -> Column:
     """Insert the examples block at ``{{examples}}``, then the review at its placeholders."""
     if "examples" not in template_variables(template):
@@ -266,8 +271,12 @@ def set_alias(alias_log: DataFrame, log_path: str, name: str, alias: str, versio
     _append_entry(alias_log, log_path, {"name": name, "alias": alias, "version": version}, "set_at")
 
 
+def next_seq(log: DataFrame) -> int:
+    return (log.agg(F.max("seq")).first()[0] or 0) + 1
+
+
 def _append_entry(log: DataFrame, path: str, values: dict[str, object], time: str) -> None:
-    seq = (log.agg(F.max("seq")).first()[0] or 0) + 1
+    seq = next_seq(log)
     entry = {c: F.lit(v) for c, v in values.items()} | {"seq": F.lit(seq), time: F.current_timestamp()}
     row = log.sparkSession.range(1).select(*(entry[f.name].cast(f.dataType).alias(f.name) for f in log.schema.fields))
     row.write.mode("append").parquet(path)

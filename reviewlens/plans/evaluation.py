@@ -8,7 +8,7 @@ count every stored verdict row as it is, unless a job says otherwise.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from reviewlens.operators.inference import ai_query
 from reviewlens.operators.insights import parse_strict
 from reviewlens.operators.monitoring import with_percentiles
 from reviewlens.sources import sinks, tables
+from reviewlens.sources.steps import Steps
 
 DEFAULT_PROMPT = "bakery.review_insights"
 BASE_RUN, CANDIDATE_RUN = "eval_v1", "eval_v2"
@@ -356,6 +357,32 @@ def topics_relevance_model_judge(
     return out.select("run_name", "record_id", "verdict")
 
 
+def golden_predictions(records: DataFrame, prompts: Iterable[P.PromptRef], backend: ModelBackend) -> DataFrame:
+    """The model's answer to every golden record with each prompt; runs are named after the prompt version."""
+    per_version = F.array(
+        *[
+            F.struct(
+                F.lit(run_of(r.version)).alias("run_name"),
+                F.lit(r.version).cast("int").alias("prompt_version"),
+                P.render_review(r.template, F.col("review")).alias("prompt"),
+            )
+            for r in sorted(prompts, key=lambda r: r.version)
+        ]
+    )
+    requests = records.select("record_id", "expected_sentiment", "expected_topics", F.inline(per_version))
+    return ai_query(requests, "prompt", backend, response="output", error="error").drop("prompt")
+
+
+def run_of(version: int) -> str:
+    return f"eval_v{version}"
+
+
+def judged_predictions(predictions: DataFrame) -> DataFrame:
+    """A verdict of each rule judge on every stored prediction."""
+    verdicts = E.rule_verdicts(predictions, ["run_name", "record_id", "prompt_version", "output"])
+    return verdicts.select("run_name", "record_id", "prompt_version", "judge", F.col("output").alias("prediction"), "verdict")
+
+
 def evaluate_prompt_aliases(
     spark: SparkSession,
     data_dir: str,
@@ -363,36 +390,22 @@ def evaluate_prompt_aliases(
     backend: ModelBackend = HashInsightModel(),
     name: str = DEFAULT_PROMPT,
     output_dir: str | None = None,
+    logs_dir: str | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Predict every golden record with each alias's prompt, judge, and store verdicts by run.
 
     Aliases resolve once; versions shared by two aliases are predicted once.
     Predictions are written before judging, so judges never re-run the
-    model, and verdicts are written partitioned by run.
+    model, and verdicts are written partitioned by run. Each run takes a new
+    folder below ``output_dir``; one started again with the ``run_dir`` of a
+    stopped run goes on where that stopped.
     """
-    alias_log, prompt_log = tables.alias_log(spark, data_dir), tables.prompt_log(spark, data_dir)
-    refs = {a: P.resolve_alias(alias_log, prompt_log, name, a) for a in aliases}
-    versions = {r.version: r for r in refs.values()}
-    records = golden(spark, data_dir)
-    per_version = F.array(
-        *[
-            F.struct(
-                F.lit(f"eval_v{v}").alias("run_name"),
-                F.lit(v).cast("int").alias("prompt_version"),
-                P.render_review(r.template, F.col("review")).alias("prompt"),
-            )
-            for v, r in sorted(versions.items())
-        ]
-    )
-    requests = records.select("record_id", "expected_sentiment", "expected_topics", F.inline(per_version))
-    answered = ai_query(requests, "prompt", backend, response="output", error="error").drop("prompt")
-    # A run has a folder of its own below output_dir, so that the job can run on a schedule.
-    target = sinks.run_dir(spark, "evaluation", output_dir)
-    predictions = sinks.write_parquet(answered, f"{target}/predictions")
-    verdicts = E.rule_verdicts(predictions, ["run_name", "record_id", "prompt_version", "output"])
-    verdicts = verdicts.select("run_name", "record_id", "prompt_version", "judge", F.col("output").alias("prediction"), "verdict")
-    verdicts.write.mode("errorifexists").partitionBy("run_name").parquet(f"{target}/verdicts")
-    stored = spark.read.parquet(f"{target}/verdicts")
+    alias_log, prompt_log = tables.alias_log(spark, data_dir, logs_dir), tables.prompt_log(spark, data_dir, logs_dir)
+    refs = {r.version: r for r in (P.resolve_alias(alias_log, prompt_log, name, a) for a in aliases)}
+    steps = Steps(spark, run_dir or sinks.run_dir(spark, "evaluation", output_dir))
+    predictions = steps.once("predictions", lambda: golden_predictions(golden(spark, data_dir), refs.values(), backend))
+    stored = steps.once("verdicts", lambda: judged_predictions(predictions), partition_by=["run_name"])
     return stored.select("run_name", "record_id", "prompt_version", "judge", "prediction", "verdict")
 
 
@@ -403,14 +416,15 @@ def promote_prompt_version(
     candidate: str = CANDIDATE_RUN,
     name: str = DEFAULT_PROMPT,
     min_scored: int = 30,
-    alias_log_dir: str | None = None,
+    logs_dir: str | None = None,
 ) -> DataFrame:
     """Decide from stored verdicts whether the candidate beats the base, and move production if so.
 
     Promotion needs no judge worse, at least one better, no judge with fewer
     scored verdicts than the base, and at least ``min_scored`` scored
     candidate verdicts per judge. Only then is a production alias row
-    appended to ``alias_log_dir``; otherwise nothing is written.
+    appended to the alias log in ``logs_dir`` (default: a fresh folder), from
+    where other jobs read it on; otherwise nothing is written.
     """
     counts = _two_run_counts(tables.judge_verdicts(spark, data_dir), base, candidate)
     b_rate = E.rate(F.col("base_pass"), F.col("base_scored"))
@@ -436,7 +450,8 @@ def promote_prompt_version(
         and row["min_scored"] >= min_scored
     )
     if promote and cand_version is not None:
-        P.set_alias(tables.alias_log(spark, data_dir), alias_log_dir or sinks.fresh_dir(spark, "alias-log"), name, "production", int(cand_version))
+        target = tables.log_path(logs_dir or sinks.fresh_dir(spark, "logs"), "alias_log")
+        P.set_alias(tables.alias_log(spark, data_dir, logs_dir), target, name, "production", int(cand_version))
     return spark.createDataFrame(
         [
             (

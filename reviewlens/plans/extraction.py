@@ -27,6 +27,7 @@ from reviewlens.operators.insights import parse_lenient, parse_strict
 from reviewlens.operators.monitoring import tenths_half_up
 from reviewlens.plans.prompting import DEFAULT_PROMPT, chat_request, current_reviews
 from reviewlens.sources import schemas, sinks, tables
+from reviewlens.sources.steps import Steps, append_missing
 
 PRODUCTION = "production"
 REVIEW_COLUMNS = ("review_id", "franchiseID", "review_date", "review")
@@ -106,25 +107,36 @@ def batch_insights_refresh(
     alias: str = PRODUCTION,
     database: str = "bakery",
     table: str = "review_insights",
+    logs_dir: str | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Scheduled full refresh of the insights table with the production prompt.
 
     Resolves the alias once, requires exactly one review placeholder, creates
     the database if missing, replaces the table and reads it back. Running it
-    again on the same inputs gives the same table.
+    again on the same inputs gives the same table; with the ``run_dir`` of a
+    stopped run, answers that were stored are not asked for again.
     """
-    ref = P.resolve_alias(tables.alias_log(spark, data_dir), tables.prompt_log(spark, data_dir), name, alias)
+    ref = P.resolve_alias(tables.alias_log(spark, data_dir, logs_dir), tables.prompt_log(spark, data_dir, logs_dir), name, alias)
+    steps = Steps(spark, run_dir or sinks.fresh_dir(spark, "refresh"))
+    return refresh_insights(spark, data_dir, ref, backend, f"`{database}`.`{table}`", steps)
+
+
+def refresh_insights(spark: SparkSession, data_dir: str, ref: P.PromptRef, backend: ModelBackend, table: str, steps: Steps) -> DataFrame:
+    """Answers every current review with ``ref`` and replaces ``table`` by the stored answers."""
     prefix, suffix = P.split_single_placeholder(ref.template)
-    rows = current_reviews(spark, data_dir).select(
-        *REVIEW_COLUMNS,
-        F.lit(ref.version).cast("int").alias("prompt_version"),
-        P.concat_prompt(prefix, F.col("review"), suffix).alias("prompt"),
-    )
-    answered = ai_query(rows, "prompt", backend, response="insight", error="error")
-    sinks.ensure_database(spark, database)
-    stored = sinks.replace_table(
-        answered.select(*REVIEW_COLUMNS, "prompt_version", "insight", "error"), f"`{database}`.`{table}`"
-    )
+
+    def answers() -> DataFrame:
+        rows = current_reviews(spark, data_dir).select(
+            *REVIEW_COLUMNS,
+            F.lit(ref.version).cast("int").alias("prompt_version"),
+            P.concat_prompt(prefix, F.col("review"), suffix).alias("prompt"),
+        )
+        answered = ai_query(rows, "prompt", backend, response="insight", error="error")
+        return answered.select(*REVIEW_COLUMNS, "prompt_version", "insight", "error")
+
+    sinks.ensure_database(spark, table.partition(".")[0].strip("`"))
+    stored = sinks.replace_table(steps.once("answers", answers), table, stored=True)
     return stored.select(*REVIEW_COLUMNS, "prompt_version", "insight")
 
 

@@ -52,15 +52,15 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
+def replace_table(df: DataFrame, table: str, stored: bool = False) -> DataFrame:
     """Replace a catalog table with ``df`` and read it back.
 
-    ``df`` is computed and stored first, so that a failure in it leaves the
-    old table as it was. The overwrite itself is not atomic on plain Parquet;
+    Unless it only reads ``stored`` files, ``df`` is computed and stored first, so
+    that a failure in it leaves the old table as it was. The overwrite itself is not atomic on plain Parquet;
     readers that need isolation should read a fresh location per run.
     """
-    stored = write_parquet(df, fresh_dir(df.sparkSession, "table"))
-    stored.write.mode("overwrite").format("parquet").saveAsTable(table)
+    rows = df if stored else write_parquet(df, fresh_dir(df.sparkSession, "table"))
+    rows.write.mode("overwrite").format("parquet").saveAsTable(table)
     return df.sparkSession.table(table)
 
 

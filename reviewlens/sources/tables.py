@@ -2,69 +2,37 @@
 
 Tables are Parquet datasets named ``<name>.parquet`` under a data folder (a
 single file or a directory of part files). Readers declare the schema: the
-footer of every file is checked first, so a file whose columns or types differ from
+footer of every new file is checked first, so a file whose columns or types differ from
 the declaration raises instead of yielding NULL columns, and the scan is then
 planned with the declared schema so Catalyst can prune columns and push
 filters into the Parquet reader.
+
+Logs may go on in a second folder, ``logs_dir``, where the data folder is read-only: rows
+that jobs append to ``<logs_dir>/<name>`` count as rows of the table.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reviewlens.sources import schemas
-
-
-#: Files whose footers are read at the same time.
-FOOTERS_AT_ONCE = 16
-
-
-class SchemaMismatch(ValueError):
-    """A stored table does not have the declared columns and types."""
+from reviewlens.sources.columns import check_files, check_schema
+from reviewlens.sources.files import path_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _strip(dt: T.DataType) -> T.DataType:
-    """Data type without nullability flags, for comparing declarations."""
-    if isinstance(dt, T.StructType):
-        return T.StructType([T.StructField(f.name, _strip(f.dataType)) for f in dt.fields])
-    if isinstance(dt, T.ArrayType):
-        return T.ArrayType(_strip(dt.elementType))
-    if isinstance(dt, T.MapType):
-        return T.MapType(_strip(dt.keyType), _strip(dt.valueType))
-    return dt
-
-
-def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> None:
-    """Raise :class:`SchemaMismatch` unless ``actual`` has exactly the declared columns."""
-    got = {f.name: _strip(f.dataType) for f in actual.fields}
-    want = {f.name: _strip(f.dataType) for f in declared.fields}
-    if got != want:
-        missing = sorted(set(want) - set(got))
-        extra = sorted(set(got) - set(want))
-        retyped = sorted(k for k in set(got) & set(want) if got[k] != want[k])
-        raise SchemaMismatch(
-            f"{what}: columns differ from the declared schema "
-            f"(missing={missing}, unexpected={extra}, retyped={retyped})"
-        )
-
-
 def read_parquet_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``, failing if any file's columns differ."""
-    found = spark.read.parquet(path)
-    check_schema(found.schema, schema, path)
-    files = found.inputFiles()
-    if len(files) > 1:  # the schema above is that of one file
-        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-            for file, columns in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files), strict=True):
-                check_schema(columns, schema, file)
-    return spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) > 1:
+        check_files(spark, path, schema)
+    else:
+        check_schema(spark.read.parquet(path).schema, schema, path)
+    return table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,12 +40,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet_declared(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
+def read_log(spark: SparkSession, data_dir: str, name: str, logs_dir: str | None = None) -> DataFrame:
+    """A table with the rows that were appended to it in ``logs_dir``."""
+    table, more = read_table(spark, data_dir, name), log_path(logs_dir, name) if logs_dir else None
+    if more and path_exists(spark, more):
+        return table.unionByName(spark.read.schema(table.schema).parquet(more))
+    return table
+
+
+def log_path(logs_dir: str, name: str) -> str:
+    return f"{logs_dir.rstrip('/')}/{name}"
+
+
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
-def insight_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "insight_log")
+def insight_log(spark: SparkSession, data_dir: str, logs_dir: str | None = None) -> DataFrame:
+    return read_log(spark, data_dir, "insight_log", logs_dir)
 
 
 def golden_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +76,12 @@ def trace_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trace_spans")
 
 
-def prompt_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "prompt_log")
+def prompt_log(spark: SparkSession, data_dir: str, logs_dir: str | None = None) -> DataFrame:
+    return read_log(spark, data_dir, "prompt_log", logs_dir)
 
 
-def alias_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "alias_log")
+def alias_log(spark: SparkSession, data_dir: str, logs_dir: str | None = None) -> DataFrame:
+    return read_log(spark, data_dir, "alias_log", logs_dir)
 
 
 def few_shot_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from reviewlens.operators.insights import parse_lenient
 from reviewlens.operators.monitoring import with_percentiles
 from reviewlens.plans import evaluation, extraction, monitoring, reviews
 from reviewlens.sources import schemas, sinks, tables
+from reviewlens.sources.columns import SchemaMismatch
 from reviewlens.streaming.jobs import streaming_insights
 
 
@@ -106,7 +107,7 @@ def test_failed_refresh_leaves_the_table(spark):
 def test_a_file_without_a_column_is_refused(spark, shop):
     data = shop(["one"])
     tables.reviews(spark, data).drop("review").write.mode("append").parquet(f"{data}/reviews.parquet")
-    with pytest.raises(tables.SchemaMismatch):
+    with pytest.raises(SchemaMismatch):
         tables.reviews(spark, data)
 
 
