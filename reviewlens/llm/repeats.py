@@ -233,6 +233,7 @@ def without_spans(data: Column, spans: Column, whole_characters: bool = False, o
     ``of_codes``, spans are places in the text's word codes.
     """
 
+    # Said to be nondeterministic, or a filter on its result would cut every text a second time.
     @F.arrow_udf("kept binary, n_removed bigint, n_spans bigint")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, lists in slices(batches):
@@ -258,7 +259,7 @@ def without_spans(data: Column, spans: Column, whole_characters: bool = False, o
             columns = [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
             yield pa.StructArray.from_arrays(columns, ["kept", "n_removed", "n_spans"])
 
-    return cut(data, spans)
+    return cut.asNondeterministic()(data, spans)
 
 
 def remove_repeats(
@@ -271,9 +272,8 @@ def remove_repeats(
     """
     data = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     keyed = docs.select(F.struct("*").alias("doc"), data.alias("data"))
-    keyed = keyed.withColumn("units", word_codes(F.col("data")) if words else F.col("data"))
-    keyed = keyed.withColumn("key", F.unhex(F.substring(F.md5("units"), 1, 24)))
-    units = keyed.select("key", F.col("units").alias("data"))
+    keyed = keyed.withColumn("key", F.unhex(F.substring(F.md5("data"), 1, 24)))
+    units = keyed.select("key", (word_codes(F.col("data")) if words else F.col("data")).alias("data"))
     spans = repeated_spans(units, words * CODE, words) if words else repeated_spans(units, length)
     cut = without_spans(F.col("data"), F.col("spans"), whole_characters, of_codes=bool(words))
     return keyed.join(spans, "key", "left").select("doc", "data", cut.alias("cut"))
@@ -293,7 +293,10 @@ def shortened(docs: DataFrame, text: str = "text", size: str = "n_chars", length
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the passages of 400 bytes that the corpus repeats."""
+    """What is left of each document without the passages of 400 bytes that the corpus repeats.
+
+    ``kept_text`` is valid text: parts of characters that a passage left over become U+FFFD.
+    """
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     return remove_repeats(docs).select(
         "doc.doc_id",
@@ -301,4 +304,5 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "cut.n_removed",
         "cut.n_spans",
         F.sha2("cut.kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("cut.kept").cast("string")).alias("kept_text"),
     )
