@@ -22,6 +22,7 @@ from reviewlens.functions.text import estimated_tokens
 from reviewlens.functions.timecols import millis_between
 from reviewlens.operators import prompts as P
 from reviewlens.operators.backends import HashInsightModel, ModelBackend, RequestOptions
+from reviewlens.operators.current import pick_per_key
 from reviewlens.operators.inference import ai_query, register_ai_query
 from reviewlens.operators.insights import parse_lenient, parse_strict
 from reviewlens.operators.monitoring import tenths_half_up
@@ -43,10 +44,12 @@ def answer_reviews(
     usage: bool = False,
     keep_prompt: bool = False,
     max_in_flight: int = 1,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Render ``template`` for each review and add the raw model answer as ``insight``."""
+    """Render ``template`` for each review and add the raw model answer as ``insight``; columns in ``keep`` stay."""
     rows = reviews.select(
         *REVIEW_COLUMNS,
+        *keep,
         F.lit(version).cast("int").alias("prompt_version"),
         P.render_review(template, F.col("review")).alias("prompt"),
     )
@@ -321,8 +324,8 @@ def pending_reviews(reviews: DataFrame, insight_log: DataFrame, version: int) ->
     return todo.join(done, todo["review_id"] == done["done_id"], "left_anti")
 
 
-def _log_rows(answered: DataFrame, name: str, attempt: int, run_at: dt.datetime) -> DataFrame:
-    """Answers in the layout of the inference log."""
+def _log_rows(answered: DataFrame, name: str, attempt: int, run_at: dt.datetime, *more: str) -> DataFrame:
+    """Answers in the layout of the inference log, and the columns ``more``."""
     return answered.select(
         *REVIEW_COLUMNS,
         F.lit(name).alias("prompt_name"),
@@ -335,6 +338,7 @@ def _log_rows(answered: DataFrame, name: str, attempt: int, run_at: dt.datetime)
         "completion_tokens",
         "latency_ms",
         F.lit(run_at).cast("timestamp").alias("processed_at"),
+        *more,
     )
 
 
@@ -370,6 +374,54 @@ def daily_incremental_insights(
     return written.select(*REVIEW_COLUMNS, "prompt_version", "attempt", "insight", "error", "processed_at")
 
 
+def stale_answers(reviews: DataFrame, insight_log: DataFrame, version: int) -> DataFrame:
+    """``reviews`` whose text is not the one that was last answered, with that answer as ``previous_insight``.
+
+    Texts are compared by digest first: only the log rows of reviews that were answered with some other text are
+    looked at in full. Reviews without text or without a successful answer are not stale.
+    """
+    answered = insight_log.where((F.col("prompt_version") == version) & F.col("error").isNull()).select(
+        F.col("review_id").alias("id"), "processed_at", "attempt", F.col("review").alias("answered_text"), F.col("insight").alias("previous_insight")
+    )
+    digest = F.coalesce(F.sha2("answered_text", 256), F.lit(""))
+    digests = answered.select("id", digest.alias("d")).groupBy("id").agg(F.min("d").alias("first"), F.max("d").alias("last"))
+    current = F.sha2("review", 256)
+    changed = reviews.where(F.col("review").isNotNull()).join(digests, F.col("review_id") == F.col("id"))
+    changed = changed.where((F.col("first") != current) | (F.col("last") != current)).select(*reviews.columns)
+    order = ["processed_at", "attempt", "answered_text", "previous_insight"]
+    last = pick_per_key(answered.join(changed.select(F.col("review_id").alias("id")), "id", "left_semi"), ["id"], order)
+    stale = changed.join(last, F.col("review_id") == F.col("id")).where(~F.col("review").eqNullSafe(F.col("answered_text")))
+    return stale.select(*reviews.columns, "previous_insight")
+
+
+def corrected_review_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    backend: ModelBackend = HashInsightModel(),
+    name: str = DEFAULT_PROMPT,
+    alias: str = PRODUCTION,
+    logs_dir: str | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """Answers reviews again whose text was corrected after the production prompt had answered them.
+
+    New answers are appended to the inference log in ``logs_dir``, so that a second run finds nothing to do. No other
+    review costs a call; started again with the ``run_dir`` of a stopped run, the job repeats no stored call.
+    """
+    logs = logs_dir or sinks.fresh_dir(spark, "logs")
+    ref = P.resolve_alias(tables.alias_log(spark, data_dir, logs), tables.prompt_log(spark, data_dir, logs), name, alias)
+    steps = Steps(spark, run_dir or sinks.fresh_dir(spark, "corrections"))
+    stale = steps.once("stale", lambda: stale_answers(current_reviews(spark, data_dir), tables.insight_log(spark, data_dir, logs), ref.version))
+
+    def answers() -> DataFrame:
+        answered = answer_reviews(stale, ref.template, ref.version, backend, usage=True, keep=("previous_insight",))
+        return _log_rows(answered, name, 1, dt.datetime.now(dt.timezone.utc), "previous_insight")
+
+    stored = steps.once("answers", answers)
+    append_missing(stored.drop("previous_insight"), tables.log_path(logs, "insight_log"), "processed_at")
+    return stored.select(*REVIEW_COLUMNS, "prompt_version", "previous_insight", "insight")
+
+
 def _versions_case(templates: dict[int, str], review: F.Column, version: F.Column) -> F.Column:
     expr = None
     for v, template in sorted(templates.items()):

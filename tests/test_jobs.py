@@ -17,7 +17,7 @@ from reviewlens.operators.inference import ai_query, register_ai_query
 from reviewlens.operators.insights import parse_lenient
 from reviewlens.operators.monitoring import with_percentiles
 from reviewlens.plans import evaluation, extraction, monitoring, reviews
-from reviewlens.sources import schemas, sinks, tables
+from reviewlens.sources import columns, schemas, sinks, tables
 from reviewlens.sources.columns import SchemaMismatch
 from reviewlens.streaming.jobs import streaming_insights
 
@@ -252,3 +252,44 @@ def test_judges_table_works_with_the_offline_judge(spark, shop, sf0001):
     found = evaluation.llm_judge(spark, shop(["x"]), HashJudgeModel())
     expected = tables.judges(spark, sf0001).count() * evaluation.predictions_with_labels(spark, sf0001).count()
     assert found.count() == expected
+
+
+def test_corrected_reviews_are_answered_again_once(spark, shop, calls, tmp_path):
+    day = dt.datetime(2024, 1, 5)
+
+    def logged(i, text, hour, error=None, version=1):
+        at = day + dt.timedelta(hours=hour)
+        return (i, 7, day, text, "bakery.review_insights", version, "m", 1, None if error else f"old {text}", error, 1, 1, 1.0, at)
+
+    # Answers made up for the test: unchanged, corrected, corrected and answered since, changed back, never
+    # answered, failed, answered without text, and answered by another version only.
+    texts = ["same", "new", "new", "first", "fresh", "failed", "text", "other", None]
+    log = [
+        logged(1, "same", 1), logged(2, "old", 1), logged(2, "old", 1), logged(3, "old", 1), logged(3, "new", 2), logged(4, "first", 1),
+        logged(4, "second", 2), logged(6, "old", 1, error="503"), logged(7, None, 1), logged(8, "old", 1, version=2), logged(9, "old", 1),
+    ]
+    data, logs = shop(texts, insight_log=spark.createDataFrame(log, schemas.INSIGHT_LOG)), f"{tmp_path}/logs"
+    found = extraction.corrected_review_refresh(spark, data, CountingModel(calls), logs_dir=logs).collect()
+    assert {r.review_id: (r.review, r.previous_insight) for r in found} == {2: ("new", "old old"), 4: ("first", "old second"), 7: ("text", "old None")}
+    assert all(r.prompt_version == 1 and r.insight for r in found)
+    assert calls.value == 3
+    assert extraction.corrected_review_refresh(spark, data, CountingModel(calls), logs_dir=logs).count() == 0
+    assert calls.value == 3
+    assert tables.insight_log(spark, data, logs).count() == len(log) + 3
+
+
+def test_files_are_checked_once(spark, shop, monkeypatch):
+    data = shop([f"review {i}" for i in range(40)])
+    tables.reviews(spark, data).repartition(30).write.mode("append").parquet(f"{data}/reviews.parquet")
+    assert tables.reviews(spark, data).count() == 80
+    with monkeypatch.context() as patch:
+        patch.setattr(columns, "_with_columns", lambda files: pytest.fail("opened files again"))
+        assert tables.reviews(spark, data).count() == 80
+    # Where tasks cannot open files, Spark reads their columns.
+    tables.reviews(spark, data).limit(1).write.mode("append").parquet(f"{data}/reviews.parquet")
+    monkeypatch.setattr(columns, "_stored_columns", lambda path: None)
+    assert tables.reviews(spark, data).count() == 81
+    tables.reviews(spark, data).limit(1).withColumn("review", F.lit(1)).write.mode("append").parquet(f"{data}/reviews.parquet")
+    for _ in range(2):
+        with pytest.raises(SchemaMismatch, match="review"):
+            tables.reviews(spark, data)
