@@ -7,7 +7,8 @@ re-evaluated when later filters or projections reference it), and:
 
 * skips NULL prompts without a call,
 * keeps at most ``max_in_flight`` requests open per task, so the load on the
-  endpoint is partitions x max_in_flight,
+  endpoint is partitions x max_in_flight at most; when the endpoint refuses
+  requests, fewer are open, and more again as it answers,
 * retries retryable failures with exponential backoff, then records the last
   error on the row instead of failing the job (unless ``fail_on_error``),
 * leaves every other column of the row unchanged.
@@ -21,6 +22,7 @@ exactly-once, model calls are at-least-once.
 from __future__ import annotations
 
 import math
+import threading
 import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -34,12 +36,42 @@ from pyspark.sql import types as T
 from reviewlens.operators.backends import ModelBackend, ModelCallError, RequestOptions
 
 
-def _call(client, prompt, choices, max_attempts, backoff_s, counter):
+#: Times that a request may be refused for the number of requests before it counts as failed.
+MOST_REFUSALS = 100
+
+
+class _InFlight:
+    """How many requests are open at once: more with every answer, half as many after a refusal."""
+
+    def __init__(self, most: int):
+        self._most, self._limit, self._open, self._refusals = most, 1.0, 0, 0
+        self._rising = True  # until the first refusal, each answer makes room for one more
+        self._changed = threading.Condition()
+
+    def begin(self) -> int:
+        with self._changed:
+            self._changed.wait_for(lambda: self._open < int(self._limit))
+            self._open += 1
+            return self._refusals
+
+    def end(self, begun: int, refused: bool) -> None:
+        with self._changed:
+            self._open -= 1
+            if not refused:
+                self._limit = min(self._most, self._limit + (1 if self._rising else 1 / self._limit))
+            elif begun == self._refusals:  # requests that were open together lower the limit once
+                self._limit, self._rising = max(1.0, self._limit / 2), False
+                self._refusals += 1
+            self._changed.notify_all()
+
+
+def _call(client, prompt, choices, max_attempts, backoff_s, counter, in_flight):
     """One logical request: (response, error, latency_ms, attempts, whether trying again may help)."""
-    error = None
-    for attempt in range(1, max_attempts + 1):
+    error, attempt, refusals = None, 1, 0
+    while True:
         if counter is not None:
             counter.add(1)
+        begun, refused = in_flight.begin(), False
         started = time.perf_counter()
         try:
             text, reported_ms = client.complete(prompt, choices)
@@ -50,14 +82,21 @@ def _call(client, prompt, choices, max_attempts, backoff_s, counter):
             # backend shipped by value may raise its own copy of the class);
             # anything else is a transport bug, recorded on the row and retried.
             if hasattr(err, "retryable"):
-                error = str(err)
+                error, refused = str(err), getattr(err, "refused", False)
                 if not err.retryable:
                     return None, error, None, attempt, False
             else:
                 error = f"{type(err).__name__}: {err}"
-        if attempt < max_attempts:
-            time.sleep(backoff_s * (2 ** (attempt - 1)))
-    return None, error, None, max_attempts, True
+        finally:
+            in_flight.end(begun, refused)
+        if refused and refusals < MOST_REFUSALS:
+            refusals += 1
+            time.sleep(backoff_s * min(refusals, 10) / 10)
+            continue
+        if attempt == max_attempts:
+            return None, error, None, max_attempts, True
+        time.sleep(backoff_s * (2 ** (attempt - 1)))
+        attempt += 1
 
 
 def ai_query(
@@ -101,6 +140,7 @@ def ai_query(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clients: dict = {}
         pool = ThreadPoolExecutor(max_in_flight) if max_in_flight > 1 else None
+        in_flight = _InFlight(max_in_flight)
         try:
             for batch in batches:
                 columns = {name: batch.column(batch.schema.get_field_index(name)).to_pylist() for name in {prompt, choices, model} if name}
@@ -112,7 +152,7 @@ def ai_query(
                     clients[name] = backend.open(replace(options, model=name or options.model))
 
                 def one(i):
-                    return _call(clients[models[i]], prompts[i], allowed[i], max_attempts, backoff_s, call_counter)
+                    return _call(clients[models[i]], prompts[i], allowed[i], max_attempts, backoff_s, call_counter, in_flight)
 
                 rows = [(None,) * 7] * len(prompts)
                 for i, (text, err, ms, tries, again) in zip(todo, pool.map(one, todo) if pool else map(one, todo), strict=True):
@@ -144,6 +184,7 @@ def register_ai_query(
     @F.arrow_udf("string")
     def ask(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         clients: dict = {}
+        in_flight = _InFlight(1)
         for models, prompts in batches:
             answers = []
             for model, prompt in zip(models.to_pylist(), prompts.to_pylist(), strict=True):
@@ -152,7 +193,7 @@ def register_ai_query(
                     continue
                 if model not in clients:
                     clients[model] = backend.open(replace(options, model=model or options.model))
-                text, error, _, tries, _ = _call(clients[model], prompt, None, max_attempts, 0.5, None)
+                text, error, _, tries, _ = _call(clients[model], prompt, None, max_attempts, 0.5, None, in_flight)
                 if error is not None:
                     raise ModelCallError(f"model call failed after {tries} attempts: {error}", retryable=False)
                 answers.append(text)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import TOPICS
+from reviewlens.sources.sinks import materialize
 
 
 def tenths_half_up(numerator: Column, denominator: Column) -> Column:
@@ -83,19 +84,48 @@ def daily_metric_drift(current: DataFrame, threshold: float = 10.0, days: int =
     return scored.select("day", "metric", "value", "baseline", flagged.alias("flagged"))
 
 
+#: Values of a group that a task may order; of larger groups it orders a range.
+ORDERED = 1 << 20
+#: Ranges that a range is counted in to narrow it down.
+RANGES = 1024
+
+
 def with_percentiles(summary: DataFrame, rows: DataFrame, groups: list[str], value: str, percentiles: dict[str, float]) -> DataFrame:
     """``summary`` (one row per ``groups``) with nearest-rank percentiles of ``value``, NULL without values.
 
-    Values are counted first and then passed once in order, so that no task holds the values of a group.
+    Values are counted by range until the range that holds a percentile is small, however large its group is. Only
+    the values within it are then put in order.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("n"))
-    whole = Window.partitionBy(*groups)
-    upto = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sizes = counts.groupBy(*groups).agg(F.sum("n").alias("size"))
-    same = [F.col(f"a.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups]
-    ranked = counts.withColumn("rank", F.sum("n").over(upto)).alias("a").join(sizes.alias("b"), same).select("a.*", "size")
-    found = ranked.groupBy(*groups).agg(
-        *[F.min(F.when(F.col("rank") * 10_000 >= F.col("size") * round(q * 10_000), F.col(value))).alias(name) for name, q in percentiles.items()]
+    values = rows.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("value")).alias("v")
+    ranks = F.array(*[F.struct(F.lit(name).alias("name"), _rank("size", q).alias("rank")) for name, q in percentiles.items()])
+    sizes = values.groupBy(*groups).agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+    ranges = materialize(sizes.select(*groups, "low", "high", "size", F.inline(ranks)))
+    keys = [*groups, "name"]
+
+    def within() -> DataFrame:
+        same = [F.col(f"v.{g}").eqNullSafe(F.col(f"r.{g}")) for g in groups]
+        return values.join(ranges.alias("r"), [*same, F.col("value").between(F.col("low"), F.col("high"))]).select("v.*", "name", "rank", "low", "high")
+
+    def upto(order: str) -> F.Column:
+        return F.sum("n").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+
+    while not ranges.where((F.col("size") > ORDERED) & (F.col("low") < F.col("high"))).isEmpty():
+        part = F.floor((F.col("value") - F.col("low")) / F.nullif(F.col("high") - F.col("low"), F.lit(0.0)) * RANGES)
+        counts = within().groupBy(*keys, "rank", F.coalesce(part, F.lit(0)).alias("part")).agg(
+            F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+        )
+        holds = (F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("n") < F.col("rank"))
+        narrower = counts.withColumn("upto", upto("part")).where(holds)
+        rank = F.col("rank") - F.col("upto") + F.col("n")
+        ranges = materialize(narrower.select(*groups, "low", "high", F.col("n").alias("size"), "name", rank.alias("rank")))
+    counts = within().groupBy(*keys, "rank", "value").agg(F.count("*").alias("n")).withColumn("upto", upto("value"))
+    found = counts.where(F.col("upto") >= F.col("rank")).groupBy(*groups).agg(
+        *[F.min(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in percentiles]
     )
     same = [F.col(f"a.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups]
     return summary.alias("a").join(found.alias("b"), same, "left").select("a.*", *percentiles)
+
+
+def _rank(size: str, q: float) -> Column:
+    """Place of the smallest value that at least the share ``q`` of all values does not exceed, from 1."""
+    return F.expr(f"({size} * {round(q * 10_000)} + 9999) div 10000")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.jsoncols import strict_json
 from reviewlens.functions.text import is_blank
+from reviewlens.operators import monitoring as monitoring_operators
 from reviewlens.operators import prompts as P
 from reviewlens.operators.backends import HashInsightModel, HashJudgeModel, ModelBackend, ModelCallError, ModelClient, hash_insight_answer
 from reviewlens.operators.evaluation import model_verdicts
@@ -211,13 +212,26 @@ def test_distinct_texts_are_exact(spark, shop):
     assert [(r.n_reviews, r.distinct_texts) for r in reviews.approx_distinct_texts(spark, data).collect()] == [(30, 10)]
 
 
-def test_percentiles_are_nearest_rank(spark):
+@pytest.mark.parametrize("ordered", [1 << 20, 3])
+def test_percentiles_are_nearest_rank(spark, monkeypatch, ordered):
+    monkeypatch.setattr(monitoring_operators, "ORDERED", ordered)
     rows = [(g, float(v)) for g, n in (("a", 60), (None, 7), ("one", 1)) for v in range(n)] + [("none", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     found = with_percentiles(df.groupBy("g").agg(F.count("*").alias("n")), df, ["g"], "v", {"p50": 0.5, "p95": 0.95}).collect()
     assert {r.g: (r.p50, r.p95) for r in found} == {"a": (29.0, 56.0), None: (3.0, 6.0), "one": (0.0, 0.0), "none": (None, None)}
 
 
+def test_percentiles_of_a_skewed_group_narrow_down(spark, monkeypatch):
+    monkeypatch.setattr(monitoring_operators, "ORDERED", 50)
+    monkeypatch.setattr(monitoring_operators, "RANGES", 4)
+    df = spark.range(5_000).selectExpr("IF(id % 3 = 0, 'a', NULL) AS g", "IF(id % 2 = 0, 7.25, pow(1.003, id)) AS v")
+    shares = {"low": 0.05, "p50": 0.5, "p95": 0.95, "top": 1.0}
+    found = with_percentiles(df.groupBy("g").agg(F.count("*").alias("n")), df, ["g"], "v", shares).collect()
+    for row in found:
+        values = sorted(r.v for r in df.where(F.col("g").eqNullSafe(row.g)).collect())
+        assert [row[name] for name in shares] == [values[math.ceil(len(values) * q) - 1] for q in shares.values()]
+
+
 def test_sign_test(spark, shop):
     day = dt.datetime(2024, 1, 1)
     sides = [("pass", "fail")] * 3 + [("fail", "pass")] * 12 + [("pass", "pass"), (None, "pass")]
