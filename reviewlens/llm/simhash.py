@@ -208,12 +208,25 @@ def near_duplicates(
 def one_of_each(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates: the one with the smallest id."""
-    _, rooted = _rooted(docs, key, text, words, distance)
-    chosen = rooted.groupBy("root").agg(F.min_by("print", F.struct(F.isnull("first"), "first", "print")).alias("print"))
-    marked = docs.select(F.struct("*").alias("doc"), F.col(key).alias("id"), fingerprint(F.col(text), words).alias("print"))
-    copies = marked.groupBy("print").agg(F.min_by("doc", F.struct(F.isnull("id"), "id")).alias("doc"))
-    return copies.join(chosen.select("print"), "print", "left_semi").select("doc.*")
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
+
+    A NULL id is the largest. Of rows with the same id, one with the fingerprint that was chosen stays.
+    """
+    rows, rooted = _rooted(docs, key, text, words, distance)
+    best = F.min(F.struct(F.isnull("first").alias("missing"), F.col("first").alias("id"), "print")).alias("best")
+    chosen = materialize(rooted.groupBy("root").agg(best).select("best.id", "best.print"))
+    unclear = materialize(rows.groupBy("id").agg(F.count("*").alias("n")).where("id IS NULL OR n > 1").select("id"))
+    same_id = F.col("d.id").eqNullSafe(F.col("u.id"))
+    marked = docs.select(F.struct("*").alias("doc"), F.col(key).alias("id"))
+    # An id says which row stays unless it is repeated; only then are fingerprints needed again.
+    if unclear.isEmpty():
+        return marked.join(chosen.select("id"), "id", "left_semi").select("doc.*")
+    clear = chosen.alias("d").join(unclear.alias("u"), same_id, "left_anti").select("id")
+    kept = marked.join(clear, "id", "left_semi").select("doc")
+    repeated = marked.alias("d").join(unclear.alias("u"), same_id, "left_semi").withColumn("print", fingerprint(F.col("doc")[text], words))
+    copies = repeated.groupBy("id", "print").agg(F.first("doc").alias("doc"))
+    same_row = same_id & (F.col("d.print") == F.col("u.print"))
+    return kept.union(copies.alias("d").join(chosen.alias("u"), same_row, "left_semi").select("doc")).select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
