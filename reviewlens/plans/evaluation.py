@@ -33,15 +33,23 @@ BASE_RUN, CANDIDATE_RUN = "eval_v1", "eval_v2"
 VERDICT_COLUMNS = ("run_name", "record_id", "judge", "verdict", "judged_at")
 
 
-def golden(spark: SparkSession, data_dir: str) -> DataFrame:
-    return golden_records(tables.golden_set(spark, data_dir))
+def golden(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Golden records, with only ``columns`` besides their id if any are named."""
+    rows = tables.golden_set(spark, data_dir)
+    return golden_records(rows.select("record_id", "added_at", *columns) if columns else rows)
 
 
-def predictions_with_labels(spark: SparkSession, data_dir: str, how: str = "left") -> DataFrame:
-    """Latest prediction per run and record with its golden review and labels."""
-    preds = latest_predictions(tables.eval_outputs(spark, data_dir))
-    labels = golden(spark, data_dir).select("record_id", "review", "expected_sentiment", "expected_topics", "dataset")
-    return preds.join(labels, "record_id", how)
+def latest_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw model text of the latest prediction per run and record."""
+    rows = tables.eval_outputs(spark, data_dir).select("run_name", "record_id", "evaluated_at", "output")
+    return latest_predictions(rows).drop("evaluated_at")
+
+
+def predictions_with_labels(
+    spark: SparkSession, data_dir: str, how: str = "left", labels: Sequence[str] = ("review", "expected_sentiment", "expected_topics")
+) -> DataFrame:
+    """Latest prediction per run and record with the columns ``labels`` of its golden record."""
+    return latest_outputs(spark, data_dir).join(golden(spark, data_dir, *labels).drop("added_at"), "record_id", how)
 
 
 def golden_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,19 +83,19 @@ def eval_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule judge: predicted sentiment equals the expected label."""
-    p = predictions_with_labels(spark, data_dir)
+    p = predictions_with_labels(spark, data_dir, labels=["expected_sentiment"])
     return p.select("run_name", "record_id", E.sentiment_verdict(F.col("output"), F.col("expected_sentiment")).alias("verdict"))
 
 
 def judge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule judge: the prediction is a valid insight object with correctly typed fields."""
-    p = latest_predictions(tables.eval_outputs(spark, data_dir))
+    p = latest_outputs(spark, data_dir)
     return p.select("run_name", "record_id", E.schema_verdict(F.col("output")).alias("verdict"))
 
 
 def judge_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule judge: predicted topics overlap the labels and stay in the vocabulary."""
-    p = predictions_with_labels(spark, data_dir)
+    p = predictions_with_labels(spark, data_dir, labels=["expected_topics"])
     return p.select("run_name", "record_id", E.topics_verdict(F.col("output"), F.col("expected_topics")).alias("verdict"))
 
 
@@ -168,7 +176,8 @@ def pair_runs(spark: SparkSession, data_dir: str, base: str = BASE_RUN, candidat
 
 def judge_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often stored model verdicts agree with the rule judges on the same predictions."""
-    rules = E.rule_verdicts(predictions_with_labels(spark, data_dir), ["run_name", "record_id"]).withColumnRenamed(
+    labelled = predictions_with_labels(spark, data_dir, labels=["expected_sentiment", "expected_topics"])
+    rules = E.rule_verdicts(labelled, ["run_name", "record_id"]).withColumnRenamed(
         "verdict", "rule"
     )
     stored = latest_verdicts(tables.judge_verdicts(spark, data_dir).select(*VERDICT_COLUMNS)).select(
@@ -192,7 +201,7 @@ def verdict_domain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected versus predicted sentiment counts per run (labels as written by the model)."""
-    p = predictions_with_labels(spark, data_dir, how="inner")
+    p = predictions_with_labels(spark, data_dir, how="inner", labels=["expected_sentiment"])
     parsed = parse_strict(p, "output", object_required=True)
     return parsed.groupBy(
         "run_name", normalise_sentiment(F.col("expected_sentiment")).alias("expected"), F.col("sentiment").alias("predicted")
@@ -201,7 +210,7 @@ def sentiment_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and topic: true and false positives, misses, precision and recall."""
-    p = predictions_with_labels(spark, data_dir)
+    p = predictions_with_labels(spark, data_dir, labels=["expected_topics"])
     parsed = parse_strict(p, "output", object_required=True)
     scored = parsed.select(
         "run_name",
@@ -267,7 +276,7 @@ def golden_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def golden_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label balance per golden-set slice: records per sentiment and per topic."""
-    g = golden(spark, data_dir)
+    g = golden(spark, data_dir, "dataset", "expected_sentiment", "expected_topics")
     cleaned = clean_label(F.col("expected_sentiment"))
     sentiment = F.when(cleaned.isin(*SENTIMENTS), cleaned).when(cleaned.isNotNull(), F.lit("invalid"))
     per_record = g.select(
@@ -290,7 +299,7 @@ def golden_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: golden records missing, failed, repeated, and unknown record ids."""
-    golden_ids = golden(spark, data_dir).select("record_id").withColumn("is_golden", F.lit(True))
+    golden_ids = tables.golden_set(spark, data_dir).select("record_id").distinct().withColumn("is_golden", F.lit(True))
     n_golden = golden_ids.count()
     per_record = tables.eval_outputs(spark, data_dir).groupBy("run_name", "record_id").agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.struct("evaluated_at", "output")).alias("last")
@@ -315,8 +324,8 @@ def eval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pass_rate_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass rate per run, judge and golden-set slice."""
-    slices = golden(spark, data_dir).select("record_id", "dataset")
-    verdicts = tables.judge_verdicts(spark, data_dir).join(slices, "record_id", "left")
+    slices = golden(spark, data_dir, "dataset").select("record_id", "dataset")
+    verdicts = tables.judge_verdicts(spark, data_dir).select("run_name", "record_id", "judge", "verdict").join(slices, "record_id", "left")
     return E.pass_rates(verdicts, ["run_name", "judge", "dataset"]).select(
         "run_name", "judge", "dataset", "n_scored", "n_pass", "pass_rate"
     )
