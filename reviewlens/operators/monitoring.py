@@ -50,6 +50,16 @@ def pooled_trailing_baseline(
     return F.when(pooled_den > 0, percent(F.sum(num).over(w), pooled_den))
 
 
+#: Daily metrics: their name, and whether falls are flagged as well as rises.
+METRICS = (("negative_share", False), ("parse_failure_share", False), *((f"topic_share:{t}", True) for t in TOPICS))
+
+
+def metric_flags(sentiment: Column, topics: Column, parse_failed: Column) -> list[Column]:
+    """Whether an answer counts towards each of METRICS."""
+    found = (sentiment == F.lit("negative"), parse_failed, *(F.array_contains(topics, t) for t in TOPICS))
+    return [F.coalesce(flag, F.lit(False)) for flag in found]
+
+
 def daily_metric_drift(current: DataFrame, threshold: float = 10.0, days: int = 7) -> DataFrame:
     """Daily metric values against their pooled trailing baseline, with flags.
 
@@ -57,26 +67,17 @@ def daily_metric_drift(current: DataFrame, threshold: float = 10.0, days: int =
     Negative and parse-failure shares flag rises only; topic shares flag
     moves either way.
     """
-    metrics = [
-        ("negative_share", F.col("sentiment") == F.lit("negative"), False),
-        ("parse_failure_share", F.col("parse_failed"), False),
-    ] + [(f"topic_share:{t}", F.array_contains("topics", t), True) for t in TOPICS]
-    daily = current.groupBy("day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count(F.when(F.coalesce(cond, F.lit(False)), 1)).alias(f"n{i}") for i, (_, cond, _) in enumerate(metrics)],
-    )
-    long = daily.select(
-        "day",
-        "rows",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("metric"), F.col(f"n{i}").alias("num"), F.lit(both).alias("both_ways"))
-                    for i, (name, _, both) in enumerate(metrics)
-                ]
-            )
-        ),
-    )
+    flags = metric_flags(F.col("sentiment"), F.col("topics"), F.col("parse_failed"))
+    daily = current.groupBy("day").agg(F.count("*").alias("rows"), *[F.count_if(flag).alias(f"n{i}") for i, flag in enumerate(flags)])
+    return drift_of_totals(daily, threshold, days)
+
+
+def drift_of_totals(daily: DataFrame, threshold: float = 10.0, days: int = 7) -> DataFrame:
+    """The same from totals by ``day``: ``rows``, and ``n0`` to ``n5`` for METRICS."""
+    counted = [
+        F.struct(F.lit(name).alias("metric"), F.col(f"n{i}").alias("num"), F.lit(both).alias("both_ways")) for i, (name, both) in enumerate(METRICS)
+    ]
+    long = daily.select("day", "rows", F.inline(F.array(*counted)))
     baseline = pooled_trailing_baseline(long, ["metric"], "num", "rows", days)
     scored = long.select("day", "metric", "both_ways", percent(F.col("num"), F.col("rows")).alias("value"), baseline.alias("baseline"))
     move = F.col("value") - F.col("baseline")

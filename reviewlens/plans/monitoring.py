@@ -26,7 +26,7 @@ CURRENT_KEY = ("review_id", "prompt_version", "processed_at", "attempt")
 
 
 def current_answers(
-    spark: SparkSession, data_dir: str, version: int | None = None, columns: tuple[str, ...] | None = None
+    spark: SparkSession, data_dir: str, version: int | None = None, columns: tuple[str, ...] | None = None, logs_dir: str | None = None
 ) -> DataFrame:
     """Current row per (review_id, prompt_version), optionally for one version.
 
@@ -34,7 +34,7 @@ def current_answers(
     Parquet scan, and ``columns`` (besides key and order) are selected before
     it, so the scan reads only what the report uses.
     """
-    log = tables.insight_log(spark, data_dir)
+    log = tables.insight_log(spark, data_dir, logs_dir)
     if version is not None:
         log = log.where(F.col("prompt_version") == version)
     if columns is not None:
@@ -43,9 +43,9 @@ def current_answers(
 
 
 def lenient_current(
-    spark: SparkSession, data_dir: str, version: int | None = None, columns: tuple[str, ...] = ()
+    spark: SparkSession, data_dir: str, version: int | None = None, columns: tuple[str, ...] = (), logs_dir: str | None = None
 ) -> DataFrame:
-    return parse_lenient(current_answers(spark, data_dir, version, ("insight", *columns)), "insight")
+    return parse_lenient(current_answers(spark, data_dir, version, ("insight", *columns), logs_dir), "insight")
 
 
 def insight_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +61,14 @@ def insight_parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("review_id", "prompt_version", "sentiment", "topics", "has_feedback", "summary", "parse_error")
 
 
-def sentiment_share(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
+def sentiment_share(spark: SparkSession, data_dir: str, version: int = 1, logs_dir: str | None = None) -> DataFrame:
     """Count and percentage of current insights per sentiment label, largest first."""
-    return M.label_share(lenient_current(spark, data_dir, version).select("sentiment"), "sentiment")
+    return M.label_share(lenient_current(spark, data_dir, version, logs_dir=logs_dir).select("sentiment"), "sentiment")
 
 
-def topic_distribution(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
+def topic_distribution(spark: SparkSession, data_dir: str, version: int = 1, logs_dir: str | None = None) -> DataFrame:
     """Topic mentions across current insights of one version, largest first."""
-    counts = M.mention_counts(lenient_current(spark, data_dir, version), "topics")
+    counts = M.mention_counts(lenient_current(spark, data_dir, version, logs_dir=logs_dir), "topics")
     return counts.orderBy(F.desc("cnt"), F.asc_nulls_first("topic"))
 
 
