@@ -11,6 +11,7 @@ to use a hosted model.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -162,14 +163,21 @@ def sql_insights_report(
     prefix, suffix = P.split_single_placeholder(ref.template)
     register_ai_query(spark, backend)
     prompts = current_reviews(spark, data_dir).select(*REVIEW_COLUMNS, P.concat_prompt(prefix, F.col("review"), suffix).alias("prompt"))
-    answered = spark.sql(
-        """SELECT review_id, franchiseID, review_date, review, :version AS prompt_version, ai_query(:model, prompt) AS insight
-           FROM {prompts}""",
+    sinks.ensure_database(spark, database)
+    target, answers = f"`{database}`.`{table}`", f"`{database}`.`{table}_{uuid.uuid4().hex}`"
+    columns = "review_id BIGINT, franchiseID BIGINT, review_date TIMESTAMP, review STRING, prompt_version INT, insight STRING"
+    for name_ in (target, answers):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name_} ({columns}) USING parquet")
+    # The answers have a table of their own first, so that a failed call leaves the insights as they were.
+    spark.sql(
+        f"""INSERT INTO {answers}
+            SELECT review_id, franchiseID, review_date, review, :version, ai_query(:model, prompt) FROM {{prompts}}""",
         args={"version": ref.version, "model": model},
         prompts=prompts,
     )
-    sinks.ensure_database(spark, database)
-    insights = parse_lenient(sinks.replace_table(answered, f"`{database}`.`{table}`"), "insight")
+    spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {answers}")
+    spark.sql(f"DROP TABLE {answers}")
+    insights = parse_lenient(spark.table(target), "insight")
     counts = insights.groupBy("sentiment").agg(F.count("*").alias("cnt"))
     total = F.sum("cnt").over(Window.partitionBy())
     sentiments = counts.select(F.lit("sentiment").alias("metric"), F.col("sentiment").alias("label"), "cnt", tenths_half_up(F.col("cnt"), total).alias("pct"))
@@ -324,7 +332,7 @@ def pending_reviews(reviews: DataFrame, insight_log: DataFrame, version: int) ->
     return todo.join(done, todo["review_id"] == done["done_id"], "left_anti")
 
 
-def _log_rows(answered: DataFrame, name: str, attempt: int, run_at: dt.datetime, *more: str) -> DataFrame:
+def log_rows(answered: DataFrame, name: str, attempt: int, run_at: dt.datetime, *more: str) -> DataFrame:
     """Answers in the layout of the inference log, and the columns ``more``."""
     return answered.select(
         *REVIEW_COLUMNS,
@@ -368,7 +376,7 @@ def daily_incremental_insights(
     pending = pending_reviews(current_reviews(spark, data_dir), log, ref.version)
     answered = answer_reviews(pending, ref.template, ref.version, backend, usage=True)
     run_at = dt.datetime.now(dt.timezone.utc)
-    out = _log_rows(answered, name, 1, run_at)
+    out = log_rows(answered, name, 1, run_at)
     sinks.append_parquet(out, target)
     written = spark.read.schema(out.schema).parquet(target).where(F.col("processed_at") == F.lit(run_at).cast("timestamp"))
     return written.select(*REVIEW_COLUMNS, "prompt_version", "attempt", "insight", "error", "processed_at")
@@ -415,7 +423,7 @@ def corrected_review_refresh(
 
     def answers() -> DataFrame:
         answered = answer_reviews(stale, ref.template, ref.version, backend, usage=True, keep=("previous_insight",))
-        return _log_rows(answered, name, 1, dt.datetime.now(dt.timezone.utc), "previous_insight")
+        return log_rows(answered, name, 1, dt.datetime.now(dt.timezone.utc), "previous_insight")
 
     stored = steps.once("answers", answers)
     append_missing(stored.drop("previous_insight"), tables.log_path(logs, "insight_log"), "processed_at")
@@ -464,7 +472,7 @@ def retry_failed_requests(
     for round_no in range(1, max_rounds + 1):
         answered = ai_query(todo, "prompt", backend, response="insight", error="error", usage=True, max_attempts=1)
         answered = sinks.write_parquet(answered, f"{target}/round-{round_no}")
-        sinks.append_parquet(_log_rows(answered, name, round_no, dt.datetime.now(dt.timezone.utc)), log_dir or f"{target}/log")
+        sinks.append_parquet(log_rows(answered, name, round_no, dt.datetime.now(dt.timezone.utc)), log_dir or f"{target}/log")
         rounds.append(answered.select(*key, F.lit(round_no).alias("round"), "insight", "error"))
         empty = F.coalesce(F.length("insight") == 0, F.lit(True))
         todo = answered.where(empty & F.coalesce("retryable", F.lit(True))).select(*pairs.columns)
