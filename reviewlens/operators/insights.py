@@ -36,7 +36,8 @@ def parse_strict(df: DataFrame, text: str, *, object_required: bool = False) ->
 
 def parse_lenient(df: DataFrame, text: str) -> DataFrame:
     """Add insight fields read leniently, as monitoring dashboards read them."""
-    parsed = df.withColumn("__insight", F.from_json(F.col(text), INSIGHT))
+    # With an option, Spark reads all fields even where one is used: what is left of a cut-off text depends on them.
+    parsed = df.withColumn("__insight", F.from_json(F.col(text), INSIGHT, {"mode": "PERMISSIVE"}))
     return parsed.select(*df.columns, *[c.alias(name) for name, c in J.lenient_insight_fields(F.col(text), F.col("__insight")).items()])
 
 
