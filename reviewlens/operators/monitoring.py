@@ -41,6 +41,13 @@ def mention_counts(df: DataFrame, topics: str, keys: Sequence[str] = ()) -> Data
     return mentions.groupBy(*keys, "topic").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def topic_jaccard(a: str, b: str) -> Column:
+    """Common share of two topic lists as sets; NULL if a list is NULL or both are empty."""
+    one, other = F.array_distinct(a), F.array_distinct(b)
+    union = F.size(F.array_union(one, other))
+    return F.when(F.col(a).isNotNull() & F.col(b).isNotNull() & (union > 0), F.size(F.array_intersect(one, other)) / union).cast("double")
+
+
 def pooled_trailing_baseline(
     daily: DataFrame, partition: Sequence[str], num: str, den: str, days: int = 7
 ) -> Column:

@@ -252,29 +252,12 @@ def extract_with_alias(
     )
 
 
-def trace_spans(
-    spark: SparkSession,
-    data_dir: str,
-    backend: ModelBackend = HashInsightModel(),
-    name: str = DEFAULT_PROMPT,
-    version: int = 1,
-    trace_dir: str | None = None,
-    run_id: str | None = None,
-) -> DataFrame:
-    """Extract insights and record two spans per model call, appended to a trace table.
+def append_spans(answered: DataFrame, run: str, options: RequestOptions, target: str, run_name: str | None = None, key: str = "review_id") -> None:
+    """Appends a root and a model-call span to the trace table at ``target`` for every row of ``answered``.
 
-    The root span (``CHAIN``) holds the review as ``{"review": ...}`` so a
-    request can be paired across prompt versions; the child (``LLM``) holds
-    the chat request with the rendered prompt, token estimates and latency.
-    Spans are appended to ``trace_dir`` in the layout of the trace table; those
-    of this run are returned.
+    Trace ids begin with ``run``; ``key`` and the prompt version tell the calls of a run apart.
     """
-    options = RequestOptions()
-    run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    ref = P.resolve_version(tables.prompt_log(spark, data_dir), name, version)
-    reviews = current_reviews(spark, data_dir).where(F.col("review").isNotNull())
-    answered = answer_reviews(reviews, ref.template, version, backend, options=options, usage=True, keep_prompt=True)
-    trace = F.concat(F.lit(f"{run}-"), F.substring(F.sha2(F.concat_ws(":", "review_id", "prompt_version"), 256), 1, 32))
+    trace = F.concat(F.lit(f"{run}-"), F.substring(F.sha2(F.concat_ws(":", key, "prompt_version"), 256), 1, 32))
     root_id, call_id = (F.substring(F.sha2(F.concat(trace, F.lit(part)), 256), 1, 16) for part in (":root", ":call"))
     started = F.current_timestamp()
     ended = F.timestamp_micros(F.unix_micros(started) + F.round(F.col("latency_ms") * 1000).cast("long"))
@@ -285,6 +268,7 @@ def trace_spans(
         "status": F.when(F.col("error").isNull(), "OK").otherwise("ERROR"),
         "prompt_version": F.col("prompt_version"),
         "review_id": F.col("review_id"),
+        "run_name": F.lit(run_name),
         "outputs": F.col("insight"),
     }
     root = shared | {
@@ -305,8 +289,33 @@ def trace_spans(
     }
     columns = schemas.TRACE_SPANS.fields
     both = [F.struct(*(span.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in columns)) for span in (root, call)]
-    target = trace_dir or sinks.fresh_dir(spark, "traces")
     sinks.append_parquet(answered.select(F.inline(F.array(*both))), target)
+
+
+def trace_spans(
+    spark: SparkSession,
+    data_dir: str,
+    backend: ModelBackend = HashInsightModel(),
+    name: str = DEFAULT_PROMPT,
+    version: int = 1,
+    trace_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Extract insights and record two spans per model call, appended to a trace table.
+
+    The root span (``CHAIN``) holds the review as ``{"review": ...}`` so a
+    request can be paired across prompt versions; the child (``LLM``) holds
+    the chat request with the rendered prompt, token estimates and latency.
+    Spans are appended to ``trace_dir`` in the layout of the trace table; those
+    of this run are returned.
+    """
+    options = RequestOptions()
+    run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    ref = P.resolve_version(tables.prompt_log(spark, data_dir), name, version)
+    reviews = current_reviews(spark, data_dir).where(F.col("review").isNotNull())
+    answered = answer_reviews(reviews, ref.template, version, backend, options=options, usage=True, keep_prompt=True)
+    target = trace_dir or sinks.fresh_dir(spark, "traces")
+    append_spans(answered, run, options, target)
     written = spark.read.schema(schemas.TRACE_SPANS).parquet(target).where(F.startswith("trace_id", F.lit(f"{run}-")))
     latency = F.when(F.col("span_type") == "LLM", millis_between(F.col("start_time"), F.col("end_time")))
     return written.select(

@@ -182,16 +182,10 @@ def version_agreement(spark: SparkSession, data_dir: str, a: int = 1, b: int = 2
     pb = parse_strict(pa, "ib").select(
         "review_id", "sentiment_a", F.col("sentiment").alias("sentiment_b"), "topics_a", F.col("topics").alias("topics_b")
     )
-    sa, sb = F.array_distinct("topics_a"), F.array_distinct("topics_b")
-    union = F.size(F.array_union(sa, sb))
-    jaccard = F.when(
-        F.col("topics_a").isNotNull() & F.col("topics_b").isNotNull() & (union > 0),
-        F.size(F.array_intersect(sa, sb)) / union,
-    )
     same = F.when(
         F.col("sentiment_a").isNotNull() & F.col("sentiment_b").isNotNull(), F.col("sentiment_a") == F.col("sentiment_b")
     )
-    return pb.select("review_id", "sentiment_a", "sentiment_b", same.alias("same_sentiment"), jaccard.cast("double").alias("topic_jaccard"))
+    return pb.select("review_id", "sentiment_a", "sentiment_b", same.alias("same_sentiment"), M.topic_jaccard("topics_a", "topics_b").alias("topic_jaccard"))
 
 
 def insights_as_served(
