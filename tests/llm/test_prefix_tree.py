@@ -69,6 +69,7 @@ def test_parentheses_close_where_a_stack_closes_them():
 
 
 def test_turns_are_ordered_with_nulls_as_empty(spark):
+    # Turns made up for the test.
     rows = [(1, None, None, "first"), (1, 2, "user", None), (1, 1, "user", "two words"), (1, 1, "user", "two words"), (None, 1, "user", "nobody's"), (2, 5, "", "first")]
     found = {r.conv_id: r.turns for r in conversation_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert [t.words for t in found[1]] == [1, 2, 2, 0]
