@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from reviewlens.llm.importance import document_importance, text_statistics
+from pyspark.sql import functions as F
+
+from reviewlens.llm.importance import document_importance, fit_importance, text_statistics, with_ngrams
 from reviewlens.llm.licenses import LICENSES, PHRASES, document_licenses, signature_rules
 
 
@@ -41,6 +43,15 @@ def test_texts_unlike_the_trusted_ones_go(spark, save_tables, odd_docs):
     assert found[4].base_failed and not found[4].kept
 
 
+def test_every_trusted_text_counts(spark):
+    # Each made-up text is one word of its own. Words of the texts from which the threshold comes are left out.
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    model = fit_importance(docs, docs.select("doc_id"))
+    counted = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("unseen")), F.lit(5)) != 0)
+    scores = with_ngrams(counted.select(F.array("text").alias("words"))).select(model.score().alias("score"))
+    assert scores.agg(F.min("score")).first()[0] > -3  # a word that no trusted text has scores below -4
+
+
 def test_licences(spark, save_tables, odd_docs):
     texts = {
         "MIT License": ("mit", "mit"),
