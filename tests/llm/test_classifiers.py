@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.llm import toxicity
 from reviewlens.llm.compression import document_quality, fit_quality, quality_score
 from reviewlens.llm.toxicity import document_toxicity, fit_toxicity, toxicity_score, toxicity_threshold
 
@@ -68,3 +69,24 @@ def test_quality_scores_do_not_depend_on_the_sample(spark):
     labels = spark.createDataFrame([(i, int(i % 7 > 0)) for i in range(len(texts))], "doc_id long, quality int")
     for per_class in (200, 4500):
         assert abs(fit_quality(docs, labels, per_class=per_class).score(texts).mean() - 6 / 7) < 0.08
+
+
+def test_every_labelled_text_trains_the_toxicity_network(corpus, monkeypatch):
+    docs, labels = corpus
+    seen = {}
+
+    def start(counts, sizes):
+        seen["sizes"] = sizes
+        return untrained(counts, sizes)
+
+    untrained = toxicity.ToxicityNetwork.untrained
+    monkeypatch.setattr(toxicity.ToxicityNetwork, "untrained", start)
+    monkeypatch.setattr(toxicity, "SHARE", 2500)  # several copies are trained and averaged
+    # Made up: each text of the corpus occurs 8 times under different ids.
+    often = [df.crossJoin(df.sparkSession.range(8)).withColumn("doc_id", F.col("doc_id") * 8 + F.col("id")).drop("id") for df in (docs, labels)]
+    net = fit_toxicity(*often)
+    calibrating = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
+    left = {r.toxic: r["count"] for r in often[1].where(~calibrating).groupBy("toxic").count().collect()}
+    assert seen["sizes"] == (left[0], left[1]) and left[0] > 4500
+    right = docs.join(labels, "doc_id").select((toxicity_score(F.col("text"), net) >= 0.7).cast("int").eqNullSafe(F.col("toxic")).cast("int").alias("right"))
+    assert right.agg(F.avg("right")).first()[0] > 0.95
