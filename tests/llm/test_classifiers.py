@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +91,14 @@ def test_every_labelled_text_trains_the_toxicity_network(corpus, monkeypatch):
     assert seen["sizes"] == (left[0], left[1]) and left[0] > 4500
     right = docs.join(labels, "doc_id").select((toxicity_score(F.col("text"), net) >= 0.7).cast("int").eqNullSafe(F.col("toxic")).cast("int").alias("right"))
     assert right.agg(F.avg("right")).first()[0] > 0.95
+
+
+def test_partitions_add_up_to_one_array(spark):
+    texts = spark.createDataFrame([(f"word {i}", i % 2) for i in range(40)], "text string, y int").repartition(7)
+
+    def count(examples):
+        return np.arange(100, dtype=np.float32) * sum(len(labels) for _, labels in examples)
+
+    pieces = toxicity.sums_by_piece(texts, count).collect()
+    assert sum(piece.size for _, piece in pieces) == 100  # all that the driver gets, however many partitions
+    assert np.concatenate([piece for _, piece in sorted(pieces, key=lambda p: p[0])]).tolist() == [40.0 * i for i in range(100)]
