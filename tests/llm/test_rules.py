@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from reviewlens.llm.importance import document_importance, fit_importance, text_statistics, with_ngrams
+from reviewlens.llm.importance import document_importance, fit_importance, text_statistics, texts_of, with_ngrams
 from reviewlens.llm.licenses import LICENSES, PHRASES, document_licenses, signature_rules
 
 
@@ -127,3 +127,11 @@ def test_identifier_tags_and_spellings_of_versions(spark, save_tables):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.labels for r in document_licenses(spark, save_tables(documents=docs)).collect()}
     assert {text: found[i] for i, text in enumerate(texts)} == texts
+
+
+def test_only_trusted_texts_of_a_part_are_dealt_by_id(spark, capsys):
+    docs = spark.createDataFrame([(i % 8, f"text {i}") for i in range(12)] + [(None, "no id")], "doc_id long, text string")
+    found = texts_of(docs, spark.createDataFrame([(1,), (2,), (3,), (9,)], "doc_id long"), F.col("doc_id") > 1)
+    assert sorted(r.text for r in found.collect()) == ["text 10", "text 11", "text 2", "text 3"]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out  # a small table costs its share of a large one
